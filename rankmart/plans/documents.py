@@ -60,15 +60,15 @@ class Documents:
         return list_versions(self.docs)
 
 
-def kept_facts(entries: DataFrame) -> DataFrame:
+def kept_facts(entries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One fact per (published date, list, book): the first entry within its document."""
     keyed = entries.where(F.col("book_sk").isNotNull())
     first = first_by_order(
         keyed, ["published_date", "list_id", "book_sk"],
         [F.col("edition"), F.col("list_position"), F.col("book_position")],
         ["bestsellers_date", "published_date_description", "publisher", "rank",
-         "rank_last_week", "weeks_on_list"])
-    return fact_columns(first)
+         "rank_last_week", "weeks_on_list", *extra])
+    return fact_columns(first, extra)
 
 
 def latest_books(entries: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def stored_facts_on_dates(stored: DataFrame, facts: DataFrame) -> DataFrame:
 def new_facts(facts: DataFrame, stored: DataFrame) -> DataFrame:
     """Facts whose key is not already stored: those a load appends."""
     held = stored_facts_on_dates(stored, facts).select(*PLACEMENTS_KEY)
-    return facts.join(held, PLACEMENTS_KEY, "left_anti")
+    return facts.join(held, PLACEMENTS_KEY, "left_anti").select(*facts.columns)
 
 
 def rejections(d: Documents) -> DataFrame:
@@ -137,8 +137,8 @@ def validation(d: Documents, stored: DataFrame) -> DataFrame:
             .unionByName(no_isbn).unionByName(required))
 
 
-def load_counts(docs: DataFrame) -> DataFrame:
-    """Lists, entries and distinct keyed books per used document, from the parsed
+def load_counts(docs: DataFrame, keep: tuple[str, ...] = ("edition", "published_date")) -> DataFrame:
+    """Lists, entries and distinct keyed books per document, from the parsed
     arrays of each row (higher-order functions: no explode, no shuffle)."""
     lists = F.coalesce(F.col("lists"), F.array().cast(docs.schema["lists"].dataType))
     with_books = F.filter(lists, lambda lst: lst["books"].isNotNull())
@@ -146,7 +146,7 @@ def load_counts(docs: DataFrame) -> DataFrame:
     entries = F.aggregate(with_books, F.lit(0).cast("long"),
                           lambda acc, lst: acc + F.size(lst["books"]))
     return docs.select(
-        "edition", "published_date",
+        *keep,
         F.size(lists).cast("long").alias("lists"),
         entries.alias("entries"),
         F.size(F.array_distinct(F.filter(keys, lambda k: k.isNotNull()))).cast("long")

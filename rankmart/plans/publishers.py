@@ -27,8 +27,8 @@ def quarters_between(start: str, end: str) -> int:
     return (ey - sy) * 4 + (em - 1) // 3 - (sm - 1) // 3 + 1
 
 
-def quarter_points(placements: DataFrame, start: str = POINTS_START, end: str = POINTS_END,
-                   base: int = DEFAULT_POINTS_BASE) -> DataFrame:
+def quarter_points(placements: DataFrame, start: str | None = POINTS_START,
+                   end: str | None = POINTS_END, base: int = DEFAULT_POINTS_BASE) -> DataFrame:
     points = publisher_points(placements, start, end, base)
     return (dense_rank_values(points, "points", QUARTER, descending=True)
             .select(*QUARTER, "publisher", "points", "entries", "ranking"))

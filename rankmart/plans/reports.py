@@ -103,14 +103,18 @@ def least_diverse(placements: DataFrame, lists: DataFrame, k: int = 3) -> DataFr
             .orderBy("unique_books").select("list_name", "unique_books"))
 
 
-def publisher_points(placements: DataFrame, start: str = POINTS_START, end: str = POINTS_END,
-                     base: int = DEFAULT_POINTS_BASE, by_quarter: bool = True) -> DataFrame:
-    """Rank points and entries per calendar year (and quarter) and exact publisher text."""
+def publisher_points(placements: DataFrame, start: str | None = POINTS_START,
+                     end: str | None = POINTS_END, base: int = DEFAULT_POINTS_BASE,
+                     by_quarter: bool = True) -> DataFrame:
+    """Rank points and entries per calendar year (and quarter) and exact publisher text.
+
+    With ``start`` and ``end`` both None every row counts.
+    """
     keys = [F.year("published_date").cast("int").alias("published_year")]
     if by_quarter:
         keys.append(quarter_label(F.quarter("published_date")).alias("published_quarter"))
-    rows = placements.where(in_range(start, end)).select(
-        *keys, "publisher", rank_points("rank", base).alias("_points"))
+    rows = placements if start is None and end is None else placements.where(in_range(start, end))
+    rows = rows.select(*keys, "publisher", rank_points("rank", base).alias("_points"))
     group = ["published_year"] + (["published_quarter"] if by_quarter else []) + ["publisher"]
     return rows.groupBy(*group).agg(F.sum("_points").cast("long").alias("points"),
                                     F.count(F.lit(1)).alias("entries"))

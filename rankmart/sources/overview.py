@@ -24,7 +24,8 @@ REJECT_HTTP = "http_status"
 REJECT_JSON = "bad_json"
 REJECT_NO_ISBN = "no_isbn"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+# Malformed bodies become a null ``results`` instead of failing the job.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
 def fetch_status(responses: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def fetch_status(responses: DataFrame) -> DataFrame:
     a missing, empty, truncated or non-object body or one without a
     ``yyyy-MM-dd`` ``results.published_date``, and null for a counting fetch.
     """
-    header = F.from_json("body", DOCUMENT_HEADER_SCHEMA, _JSON_OPTIONS)
+    header = F.from_json("body", DOCUMENT_HEADER_SCHEMA, JSON_OPTIONS)
     parsed = responses.select("fetch_id", "edition", "requested_date", "fetched_at",
                               "status_code", "body", header.alias("_h"))
     published = parse_date(F.col("_h.results.published_date"))
@@ -78,7 +79,7 @@ def parse_used_documents(responses: DataFrame, used: DataFrame) -> DataFrame:
     """
     bodies = responses.select("fetch_id", "body")
     picked = bodies.join(broadcast_if_small(used), "fetch_id")
-    doc = F.from_json("body", DOCUMENT_SCHEMA, _JSON_OPTIONS)
+    doc = F.from_json("body", DOCUMENT_SCHEMA, JSON_OPTIONS)
     return picked.select(*[c for c in used.columns], doc["results"]["lists"].alias("lists"))
 
 
@@ -138,8 +139,8 @@ def document_entries(documents: DataFrame) -> DataFrame:
     )
 
 
-def fact_columns(entries: DataFrame) -> DataFrame:
-    """Project entries onto the fact table's columns and types."""
+def fact_columns(entries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Project entries onto the fact table's columns and types (plus ``extra`` columns)."""
     return entries.select(
         date_id("published_date").alias("published_date_id"),
         "published_date",
@@ -147,4 +148,5 @@ def fact_columns(entries: DataFrame) -> DataFrame:
         "bestsellers_date",
         "published_date_description",
         "list_id", "book_sk", "publisher", "rank", "rank_last_week", "weeks_on_list",
+        *extra,
     )
