@@ -30,7 +30,7 @@ from rankmart.session import checkpoint_root
 from rankmart.sources import tables
 from rankmart.sources.overview import (REJECT_JSON, REJECT_NO_ISBN, entry_key, fact_columns,
                                        fetch_status, list_versions, parse_used_documents,
-                                       used_fetches, document_entries)
+                                       spread_bodies, used_fetches, document_entries)
 
 CHAIN_START, CHAIN_END = "2023-12-31", "2024-06-30"
 LATE_AFTER_DAYS = 7
@@ -40,18 +40,18 @@ _NEWEST_LAST = 2 ** 62  # ordering value for a missing timestamp: sorts after ev
 class Documents:
     """The used documents of a set of fetches, parsed once and shared by the queries.
 
-    ``status`` has one row per fetch (header fields and rejection reason);
-    ``used`` one row per used document, checkpointed to the shared folder so
-    the header pass over all bodies runs once; ``docs`` the used documents
-    parsed in full.
+    ``status`` has one row per fetch (header fields and rejection reason) and
+    ``used`` one row per used document, both checkpointed to the shared
+    folder so the header pass over all bodies runs once; ``docs`` holds the
+    used documents parsed in full.
     """
 
     def __init__(self, responses: DataFrame):
         checkpoint_root(responses.sparkSession)
-        self.responses = responses
-        self.status = fetch_status(responses)
+        self.responses = spread_bodies(responses)
+        self.status = fetch_status(self.responses).checkpoint()
         self.used = used_fetches(self.status).checkpoint()
-        self.docs = parse_used_documents(responses, self.used)
+        self.docs = parse_used_documents(self.responses, self.used)
 
     def entries(self) -> DataFrame:
         return document_entries(self.docs)

@@ -28,6 +28,23 @@ REJECT_NO_ISBN = "no_isbn"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
+def spread_bodies(responses: DataFrame) -> DataFrame:
+    """Spread fetch rows over every core when the scan yields too few partitions.
+
+    A fetch row carries a whole document (up to several hundred KB), so a
+    small table is read as a handful of splits and parsed by a handful of
+    tasks.  When the scan has fewer partitions than the session's default
+    parallelism, which bounds the input to a few split sizes, the rows are
+    dealt round-robin and kept in memory for the passes that follow.  A large
+    input already has enough splits and is returned untouched, never
+    shuffled.
+    """
+    target = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= target:
+        return responses
+    return responses.repartition(target).persist()
+
+
 def fetch_status(responses: DataFrame) -> DataFrame:
     """One row per fetch with its header fields and the reason it is rejected.
 
