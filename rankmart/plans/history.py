@@ -15,8 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankmart.functions.scoring import quarter_label
+from rankmart.operators.latest import first_by_order
 from rankmart.operators.ranking import dense_rank_values
-from rankmart.operators.sequences import carry_to_next_publication, previous_publication
+from rankmart.operators.sequences import (carry_to_next_publication, islands, number_dates,
+                                          previous_publication)
 from rankmart.plans.reports import (TEAMS_END, TEAMS_START, distinct_books_per_list,
                                     first_rank_dates)
 from rankmart.sources import tables
@@ -147,8 +150,51 @@ def chart_summary(placements: DataFrame) -> DataFrame:
         F.count_if(F.col("rank").between(1, 3)).alias("top3_entries"))
 
 
+def tenures(placements: DataFrame) -> DataFrame:
+    """Per (list, book), its longest unbroken run over the list's own publications.
+
+    The list's publications are numbered over its distinct dates; a run is a
+    maximal set of consecutive numbers on which the book is on the list (any
+    rank).  Ties between equally long runs go to the earliest.
+    """
+    numbers = number_dates(placements.select("list_id", "published_date"),
+                           partition_cols=["list_id"])
+    on_list = placements.select("list_id", "published_date", "book_sk").distinct()
+    runs = islands(on_list.join(numbers, ["list_id", "published_date"]),
+                   ["list_id", "book_sk"], "publication_number")
+    return first_by_order(runs, ["list_id", "book_sk"], [-F.col("length"), F.col("first_date")],
+                          ["first_date", "last_date", "length"])
+
+
+def debut_ranks(placements: DataFrame, top: int = 10) -> DataFrame:
+    """Per list and calendar quarter: books entering the list, how many entered in
+    the top ``top`` and the best entry rank (the list's first stored week excluded)."""
+    debut = (placements.groupBy("list_id", "book_sk")
+             .agg(F.min(F.struct("published_date", "rank")).alias("_d")))
+    list_first = placements.groupBy("list_id").agg(F.min("published_date").alias("_first"))
+    entered = (debut.join(list_first, "list_id")
+               .where(F.col("_d.published_date") != F.col("_first"))
+               .select("list_id", F.col("_d.published_date").alias("d"), F.col("_d.rank").alias("r")))
+    return (entered.groupBy("list_id", F.year("d").cast("int").alias("published_year"),
+                            quarter_label(F.quarter("d")).alias("published_quarter"))
+            .agg(F.count(F.lit(1)).alias("debuts"),
+                 F.count_if(F.col("r") <= top).alias("top10_debuts"),
+                 F.min("r").alias("best_debut_rank")))
+
+
 # Entry points.
 
+def book_list_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per list and book, the longest unbroken run of publications on that list."""
+    return tenures(tables.placements(spark, tables_dir)).select(
+        "list_id", "book_sk", "first_date", "last_date", "length")
+
+
+def list_debut_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per list and quarter: books entering, entries into the top 10, best entry rank."""
+    return debut_ranks(tables.placements(spark, tables_dir))
+
+
 def weekly_list_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per list and publication: books, books new since and dropped since the previous one."""
     return turnover(tables.placements(spark, tables_dir))
@@ -340,3 +386,40 @@ FROM list_placements
 WHERE published_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31' AND rank IN (1, 3)
 GROUP BY book_sk
 """
+
+BOOK_LIST_TENURE_SQL = """
+WITH d AS (
+  SELECT list_id, published_date,
+         row_number() OVER (PARTITION BY list_id ORDER BY published_date) AS n
+  FROM (SELECT DISTINCT list_id, published_date FROM list_placements)),
+e AS (SELECT DISTINCT list_id, published_date, book_sk FROM list_placements),
+g AS (
+  SELECT e.*, d.n - row_number() OVER (PARTITION BY e.list_id, e.book_sk ORDER BY d.n) AS grp
+  FROM e JOIN d USING (list_id, published_date)),
+r AS (
+  SELECT list_id, book_sk, min(published_date) AS first_date, max(published_date) AS last_date,
+         count(*) AS length
+  FROM g GROUP BY list_id, book_sk, grp),
+b AS (
+  SELECT *, row_number() OVER (PARTITION BY list_id, book_sk ORDER BY length DESC, first_date)
+           AS rn
+  FROM r)
+SELECT list_id, book_sk, first_date, last_date, length FROM b WHERE rn = 1
+"""
+
+LIST_DEBUT_RANKS_SQL = """
+WITH d AS (SELECT list_id, book_sk, min(published_date) AS debut FROM list_placements
+           GROUP BY list_id, book_sk),
+f AS (SELECT list_id, min(published_date) AS first_date FROM list_placements GROUP BY list_id),
+r AS (
+  SELECT d.list_id, d.book_sk, d.debut, min(p.rank) AS rank
+  FROM d JOIN list_placements p
+    ON p.list_id = d.list_id AND p.book_sk = d.book_sk AND p.published_date = d.debut
+  GROUP BY d.list_id, d.book_sk, d.debut)
+SELECT r.list_id, CAST(year(r.debut) AS INTEGER) AS published_year,
+       'Q' || quarter(r.debut) AS published_quarter, count(*) AS debuts,
+       count(*) FILTER (WHERE r.rank <= 10) AS top10_debuts, min(r.rank) AS best_debut_rank
+FROM r JOIN f USING (list_id)
+WHERE r.debut <> f.first_date
+GROUP BY 1, 2, 3
+"""

@@ -40,8 +40,9 @@ def appearance_gaps(placements: DataFrame, start: str = STREAK_START, end: str =
                       gap.cast("int").alias("gap"))
 
 
-def streaks_by_year(placements: DataFrame, years=STREAK_YEARS, top_n: int = TOP_N) -> DataFrame:
-    """Longest top-n runs per calendar year; numbering restarts each year."""
+def year_runs(placements: DataFrame, years=STREAK_YEARS, top_n: int = TOP_N) -> DataFrame:
+    """Every top-n run of two or more publications per calendar year and book;
+    publication numbers restart each year, so no run spans two years."""
     first, last = f"{min(years)}-01-01", f"{max(years)}-12-31"
     year = F.year("published_date").cast("int")
     rows = placements.where(F.col("published_date").between(as_date(first), as_date(last))
@@ -50,8 +51,12 @@ def streaks_by_year(placements: DataFrame, years=STREAK_YEARS, top_n: int = TOP_
     numbers = number_dates(pairs, partition_cols=["published_year"])
     app = pairs.join(broadcast_bounded(numbers, days_between(first, last)),
                      ["published_year", "published_date"])
-    runs = islands(app, ["published_year", "book_sk"], "publication_number", min_length=2)
-    return (rows_at_group_max(runs, ["published_year"], "length")
+    return islands(app, ["published_year", "book_sk"], "publication_number", min_length=2)
+
+
+def streaks_by_year(placements: DataFrame, years=STREAK_YEARS, top_n: int = TOP_N) -> DataFrame:
+    """Longest top-n runs per calendar year, ties kept."""
+    return (rows_at_group_max(year_runs(placements, years, top_n), ["published_year"], "length")
             .select("published_year", "book_sk", "first_date", "length"))
 
 

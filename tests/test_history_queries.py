@@ -34,6 +34,8 @@ CASES = [
     (history.book_weekly_best_rank, history.BOOK_WEEKLY_BEST_RANK_SQL),
     (history.book_chart_summary, history.BOOK_CHART_SUMMARY_SQL),
     (history.book_first_rank_dates, history.BOOK_FIRST_RANK_DATES_SQL),
+    (history.book_list_tenure, history.BOOK_LIST_TENURE_SQL),
+    (history.list_debut_ranks, history.LIST_DEBUT_RANKS_SQL),
     (publishers.publisher_quarter_points, publishers.PUBLISHER_QUARTER_POINTS_SQL),
     (publishers.publisher_yearly_ranking, publishers.PUBLISHER_YEARLY_RANKING_SQL),
     (publishers.publisher_quarter_share, publishers.PUBLISHER_QUARTER_SHARE_SQL),
