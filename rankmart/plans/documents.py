@@ -17,7 +17,7 @@ instead of being sorted in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmart.functions.keys import date_id, epoch_day, epoch_second, parse_date
@@ -71,21 +71,69 @@ def kept_facts(entries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return fact_columns(first, extra)
 
 
+# Orderings of document versions: smaller is newer.  Rows that predate every
+# document (stored base rows) take the largest value, so any document wins.
+_MAX_INT = 2 ** 31 - 1
+
+
+def book_order() -> Column:
+    """Newest published date, then newest updated_date, smallest edition, first list,
+    first position; as one ascending struct."""
+    return F.struct(
+        (-epoch_day("published_date")).cast("int").alias("day"),
+        F.coalesce(-epoch_second("updated_date"), F.lit(_NEWEST_LAST)).cast("long")
+        .alias("updated"),
+        F.col("edition").alias("edition"),
+        F.col("list_position").alias("list_position"),
+        F.col("book_position").alias("book_position"))
+
+
+def base_book_order() -> Column:
+    return F.struct(F.lit(_MAX_INT).alias("day"), F.lit(_NEWEST_LAST).cast("long").alias("updated"),
+                    F.lit("").alias("edition"), F.lit(0).alias("list_position"),
+                    F.lit(0).alias("book_position"))
+
+
+def list_order() -> Column:
+    """Newest published date, then smallest edition, first position."""
+    return F.struct((-epoch_day("published_date")).cast("int").alias("day"),
+                    F.col("edition").alias("edition"),
+                    F.col("list_position").alias("list_position"))
+
+
+def base_list_order() -> Column:
+    return F.struct(F.lit(_MAX_INT).alias("day"), F.lit("").alias("edition"),
+                    F.lit(0).alias("list_position"))
+
+
+BOOK_COLUMNS_ALL = [f.name for f in BOOKS_SCHEMA.fields]
+LIST_COLUMNS_ALL = [f.name for f in LISTS_SCHEMA.fields]
+
+
+def book_versions(entries: DataFrame) -> DataFrame:
+    """The chosen version of every keyed book in the entries, with its ordering
+    key (``_order``) and source fetch (``_fetch_id``)."""
+    keyed = (entries.where(F.col("book_sk").isNotNull())
+             .withColumn("_order", book_order()).withColumn("_fetch_id", F.col("fetch_id")))
+    return first_by_order(keyed, ["book_sk"], [F.col("_order")],
+                          [*BOOK_COLUMNS_ALL, "_order", "_fetch_id"])
+
+
+def list_versions_chosen(list_rows: DataFrame) -> DataFrame:
+    """The chosen version of every list, with ``_order`` and ``_fetch_id``."""
+    rows = list_rows.withColumn("_order", list_order()).withColumn("_fetch_id", F.col("fetch_id"))
+    return first_by_order(rows, ["list_id"], [F.col("_order")],
+                          [*LIST_COLUMNS_ALL, "_order", "_fetch_id"])
+
+
 def latest_books(entries: DataFrame) -> DataFrame:
     """The chosen version of every keyed book in the entries, as catalog rows."""
-    keyed = entries.where(F.col("book_sk").isNotNull())
-    order = [-epoch_day("published_date"),
-             F.coalesce(-epoch_second("updated_date"), F.lit(_NEWEST_LAST)),
-             F.col("edition"), F.col("list_position"), F.col("book_position")]
-    values = [f.name for f in BOOKS_SCHEMA.fields]
-    return first_by_order(keyed, ["book_sk"], order, values).select(*values)
+    return book_versions(entries).select(*BOOK_COLUMNS_ALL)
 
 
 def latest_lists(list_rows: DataFrame) -> DataFrame:
     """The chosen version of every list in the documents, as list-dimension rows."""
-    order = [-epoch_day("published_date"), F.col("edition"), F.col("list_position")]
-    values = [f.name for f in LISTS_SCHEMA.fields]
-    return first_by_order(list_rows, ["list_id"], order, values).select(*values)
+    return list_versions_chosen(list_rows).select(*LIST_COLUMNS_ALL)
 
 
 def stored_facts_on_dates(stored: DataFrame, facts: DataFrame) -> DataFrame:
