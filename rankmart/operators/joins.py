@@ -12,7 +12,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The count runs on ``df`` alone (which callers checkpoint first when it is
+    The count runs on ``df`` alone (which callers materialise first when it is
     expensive).  Larger inputs are returned unmarked and joined by shuffle.
     """
     n = df.limit(max_rows + 1).count()

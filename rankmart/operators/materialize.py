@@ -1,20 +1,24 @@
-"""Materialising an intermediate result that a plan reads twice."""
+"""Materialising an intermediate result that later steps read more than once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rankmart.session import checkpoint_root
+from rankmart.session import scratch_path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
-    A plan that joins a result with an aggregate of itself (a maximum, the
-    ranked distinct values) would otherwise compute it twice whenever the
-    optimizer pushes a different filter into each branch, which stops Spark
-    from reusing the shuffle.  The checkpoint is reliable (it survives the
-    loss of any executor) and ends the lineage here.
+    Later steps then read the stored rows instead of recomputing them, and a
+    plan that joins a result with an aggregate of itself (a maximum, ranked
+    distinct values) cannot compute it twice when the optimizer pushes a
+    different filter into each branch.  Unlike an eager ``checkpoint()`` of an
+    uncached result, the write computes ``df`` exactly once.  The table lives
+    in the cluster's shared folder, so it survives the loss of any executor,
+    and the lineage ends here.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from rankmart.functions.keys import date_id, epoch_day, epoch_second, parse_date
 from rankmart.operators.joins import broadcast_if_small
 from rankmart.operators.latest import first_by_order
+from rankmart.operators.materialize import materialize
 from rankmart.operators.merge import merge_actions, replace_rows
 from rankmart.operators.sequences import previous_publication
 from rankmart.schemas import BOOKS_SCHEMA, LIST_FIELDS, LISTS_SCHEMA, PLACEMENTS_KEY
-from rankmart.session import checkpoint_root
 from rankmart.sources import tables
 from rankmart.sources.overview import (REJECT_JSON, REJECT_NO_ISBN, entry_key, fact_columns,
                                        fetch_status, list_versions, parse_used_documents,
@@ -41,16 +41,15 @@ class Documents:
     """The used documents of a set of fetches, parsed once and shared by the queries.
 
     ``status`` has one row per fetch (header fields and rejection reason) and
-    ``used`` one row per used document, both checkpointed to the shared
+    ``used`` one row per used document, both materialised in the shared
     folder so the header pass over all bodies runs once; ``docs`` holds the
     used documents parsed in full.
     """
 
     def __init__(self, responses: DataFrame):
-        checkpoint_root(responses.sparkSession)
         self.responses = spread_bodies(responses)
-        self.status = fetch_status(self.responses).checkpoint()
-        self.used = used_fetches(self.status).checkpoint()
+        self.status = materialize(fetch_status(self.responses), "fetch-status")
+        self.used = materialize(used_fetches(self.status), "used-fetches")
         self.docs = parse_used_documents(self.responses, self.used)
 
     def entries(self) -> DataFrame:
@@ -218,7 +217,7 @@ def chain_walk(used: DataFrame, start: str = CHAIN_START, end: str = CHAIN_END)
 
     Pointer doubling: after round k the walk holds every document at most
     2^k - 1 steps from the start, and the jump table maps each document to
-    the one 2^k steps ahead.  Both are checkpointed each round, so the plan
+    the one 2^k steps ahead.  Both are materialised each round, so the plan
     stays small and the number of rounds grows with the logarithm of the
     longest chain.
     """
@@ -228,9 +227,11 @@ def chain_walk(used: DataFrame, start: str = CHAIN_START, end: str = CHAIN_END)
     edges = (used.where((F.col("next_published_date") != "") & (nxt <= hi))
              .select("edition", F.col("published_date").alias("src"), nxt.alias("dst")))
     jump = (edges.join(nodes.withColumnRenamed("published_date", "dst"), ["edition", "dst"])
-            .select("edition", "src", "dst")).checkpoint()
+            .select("edition", "src", "dst"))
+    jump = materialize(jump, "chain-jump")
     walk = (nodes.where(F.col("published_date") == F.lit(start).cast("date"))
-            .select("edition", "published_date", F.lit(0).alias("step"))).checkpoint()
+            .select("edition", "published_date", F.lit(0).alias("step")))
+    walk = materialize(walk, "chain-walk")
     span = 1
     while True:
         ahead = (walk.join(jump.withColumnRenamed("src", "published_date"),
@@ -238,13 +239,15 @@ def chain_walk(used: DataFrame, start: str = CHAIN_START, end: str = CHAIN_END)
                  .select("edition", F.col("dst").alias("published_date"),
                          (F.col("step") + span).alias("step")))
         fresh = ahead.join(walk.select("edition", "published_date"),
-                           ["edition", "published_date"], "left_anti").checkpoint()
+                           ["edition", "published_date"], "left_anti")
+        fresh = materialize(fresh, "chain-step")
         if fresh.isEmpty():
             break
-        walk = walk.unionByName(fresh).checkpoint()
+        walk = materialize(walk.unionByName(fresh), "chain-walk")
         onward = jump.select("edition", F.col("src").alias("dst"), F.col("dst").alias("_far"))
         jump = (jump.join(onward, ["edition", "dst"])
-                .select("edition", "src", F.col("_far").alias("dst"))).checkpoint()
+                .select("edition", "src", F.col("_far").alias("dst")))
+        jump = materialize(jump, "chain-jump")
         span *= 2
     return walk.select("edition", "published_date", F.col("step").cast("int").alias("step"))
 
