@@ -100,11 +100,22 @@ def parse_used_documents(responses: DataFrame, used: DataFrame) -> DataFrame:
     return picked.select(*[c for c in used.columns], doc["results"]["lists"].alias("lists"))
 
 
+def _explode(df: DataFrame, array: str, pos: str, item: str, *keep: str) -> DataFrame:
+    """One row per element of ``array`` with its 0-based position; rows with an
+    empty or null array yield nothing.
+
+    The outer form plus a filter gives the same rows as a plain ``posexplode``
+    but stops the optimizer from inferring a ``size(array) > 0`` filter, which
+    would evaluate the JSON parse feeding the array a second time.
+    """
+    return (df.select(*keep, F.posexplode_outer(array).alias(pos, item))
+            .where(F.col(pos).isNotNull()))
+
+
 def list_versions(documents: DataFrame) -> DataFrame:
     """One row per element of ``results.lists[]``, books dropped, with its 1-based position."""
-    exploded = documents.select(
-        "fetch_id", "edition", "published_date", "fetched_at",
-        F.posexplode("lists").alias("_pos", "_list"))
+    exploded = _explode(documents, "lists", "_pos", "_list",
+                        "fetch_id", "edition", "published_date", "fetched_at")
     return exploded.select(
         "fetch_id", "edition", "published_date", "fetched_at",
         (F.col("_pos") + 1).cast("int").alias("list_position"),
@@ -126,16 +137,18 @@ def document_entries(documents: DataFrame) -> DataFrame:
     ``book_sk`` are null for the latter.  Timestamps are parsed from
     ``yyyy-MM-dd HH:mm:ss`` and prices from text or number.
     """
-    lists = documents.select(
-        "fetch_id", "edition", "published_date", "fetched_at", "bestsellers_date",
-        "published_date_description",
-        F.posexplode("lists").alias("_lpos", "_list"))
-    entries = lists.select(
+    lists = _explode(documents, "lists", "_lpos", "_list",
+                     "fetch_id", "edition", "published_date", "fetched_at", "bestsellers_date",
+                     "published_date_description")
+    lists = lists.select(
         "fetch_id", "edition", "published_date", "fetched_at", "bestsellers_date",
         "published_date_description",
         F.col("_list.list_id").alias("list_id"),
         (F.col("_lpos") + 1).cast("int").alias("list_position"),
-        F.posexplode("_list.books").alias("_bpos", "_e"))
+        F.col("_list.books").alias("_books"))
+    entries = _explode(lists, "_books", "_bpos", "_e",
+                       "fetch_id", "edition", "published_date", "fetched_at", "bestsellers_date",
+                       "published_date_description", "list_id", "list_position")
     nk = natural_key(F.col("_e.primary_isbn13"), F.col("_e.primary_isbn10"))
     return entries.select(
         "fetch_id", "edition", "published_date", "fetched_at", "bestsellers_date",
