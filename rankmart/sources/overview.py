@@ -28,19 +28,26 @@ REJECT_NO_ISBN = "no_isbn"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
+# At most this many partitions are made from each partition of a small scan.
+SPREAD_FACTOR = 8
+
+
 def spread_bodies(responses: DataFrame) -> DataFrame:
-    """Spread fetch rows over every core when the scan yields too few partitions.
+    """Spread fetch rows over more cores when the scan yields too few partitions.
 
     A fetch row carries a whole document (up to several hundred KB), so a
-    small table is read as a handful of splits and parsed by a handful of
-    tasks.  When the scan has fewer partitions than the session's default
-    parallelism, which bounds the input to a few split sizes, the rows are
-    dealt round-robin and kept in memory for the passes that follow.  A large
-    input already has enough splits and is returned untouched, never
-    shuffled.
+    small table or a small stream batch is read as a handful of splits and
+    parsed by a handful of tasks.  When the scan has fewer partitions than
+    the session's default parallelism (which bounds the input to a few split
+    sizes), the rows are dealt round-robin into up to ``SPREAD_FACTOR`` times
+    as many partitions, never more than the parallelism, and kept in memory
+    for the passes that follow.  A large input already has enough splits and
+    is returned untouched, never shuffled.
     """
-    target = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= target:
+    parallelism = responses.sparkSession.sparkContext.defaultParallelism
+    current = max(1, responses.rdd.getNumPartitions())
+    target = min(parallelism, current * SPREAD_FACTOR)
+    if target <= current:
         return responses
     return responses.repartition(target).persist()
 
