@@ -232,22 +232,25 @@ def chain_walk(used: DataFrame, start: str = CHAIN_START, end: str = CHAIN_END)
     walk = (nodes.where(F.col("published_date") == F.lit(start).cast("date"))
             .select("edition", "published_date", F.lit(0).alias("step")))
     walk = materialize(walk, "chain-walk")
+    size = walk.count()
     span = 1
     while True:
         ahead = (walk.join(jump.withColumnRenamed("src", "published_date"),
                            ["edition", "published_date"])
                  .select("edition", F.col("dst").alias("published_date"),
                          (F.col("step") + span).alias("step")))
-        fresh = ahead.join(walk.select("edition", "published_date"),
-                           ["edition", "published_date"], "left_anti")
-        fresh = materialize(fresh, "chain-step")
-        if fresh.isEmpty():
+        # A cursor cycle could reach one document twice; keep its first step.
+        fresh = (ahead.join(walk.select("edition", "published_date"),
+                            ["edition", "published_date"], "left_anti")
+                 .groupBy("edition", "published_date").agg(F.min("step").alias("step")))
+        grown = materialize(walk.unionByName(fresh), "chain-walk")
+        grown_size = grown.count()
+        if grown_size == size:
             break
-        walk = materialize(walk.unionByName(fresh), "chain-walk")
+        walk, size = grown, grown_size
         onward = jump.select("edition", F.col("src").alias("dst"), F.col("dst").alias("_far"))
-        jump = (jump.join(onward, ["edition", "dst"])
-                .select("edition", "src", F.col("_far").alias("dst")))
-        jump = materialize(jump, "chain-jump")
+        jump = materialize(jump.join(onward, ["edition", "dst"])
+                           .select("edition", "src", F.col("_far").alias("dst")), "chain-jump")
         span *= 2
     return walk.select("edition", "published_date", F.col("step").cast("int").alias("step"))
 
