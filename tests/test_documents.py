@@ -191,3 +191,32 @@ def test_new_lists_and_number_ones(spark, case):
 def test_key_formula():
     # The documented example key of the ISBN 9780000000001.
     assert book_sk("9780000000001") == 120483347004697562
+
+
+def test_chain_walk_stops_on_cycles_gaps_and_range(spark):
+    """Cursors on made-up documents: a cycle, a missing successor, an empty cursor
+    and a cursor past the end each stop the walk."""
+    import datetime as dt
+
+    from made_up_docs import doc, lst, responses
+
+    d = dt.date.fromisoformat
+    rows = [
+        # edition A: 01-07 -> 01-14 -> 01-07 (a cycle)
+        (1, "A", "2024-01-07", "2024-01-07 10:00:00", 200, doc("2024-01-07", [lst(1, [])], "2024-01-14")),
+        (2, "A", "2024-01-14", "2024-01-14 10:00:00", 200, doc("2024-01-14", [lst(1, [])], "2024-01-07")),
+        # edition B: 01-07 -> 01-14, which is missing
+        (3, "B", "2024-01-07", "2024-01-07 10:00:00", 200, doc("2024-01-07", [lst(2, [])], "2024-01-14")),
+        # edition C: 01-07 -> '' (end of the chain)
+        (4, "C", "2024-01-07", "2024-01-07 10:00:00", 200, doc("2024-01-07", [lst(3, [])], "")),
+        # edition E: 01-07 -> 02-04, after the end of the range
+        (5, "E", "2024-01-07", "2024-01-07 10:00:00", 200, doc("2024-01-07", [lst(4, [])], "2024-02-04")),
+        (6, "E", "2024-02-04", "2024-02-04 10:00:00", 200, doc("2024-02-04", [lst(4, [])], "")),
+    ]
+    used = D.Documents(responses(spark, rows)).used
+    walked = sorted(rows_of(D.chain_walk(used, "2024-01-07", "2024-01-31")))
+    assert walked == [("A", d("2024-01-07"), 0), ("A", d("2024-01-14"), 1),
+                      ("B", d("2024-01-07"), 0), ("C", d("2024-01-07"), 0),
+                      ("E", d("2024-01-07"), 0)]
+    gaps = sorted(rows_of(D.chain_gaps(used, "2024-01-07", "2024-01-31")))
+    assert gaps == [("B", d("2024-01-07"), d("2024-01-14"))]
