@@ -150,3 +150,13 @@ def test_csv_quoting(spark):
     with open(os.path.join(out, part), encoding="utf-8") as fh:
         lines = fh.read().splitlines()
     assert lines == ["n,v", '0,"a,b"', '1,"q""t"', "2,", "3,", "4,None"]
+
+
+def test_publisher_variants_merge_case_and_spacing_only(spark):
+    from rankmart.plans.publishers import name_variants
+    names = ["North House", "NORTH HOUSE", " North  House", "North\tHouse ",
+             "North-House", "Nörth House", "South House"]
+    rows = [(w(1), 1, 100 + i, 1, n) for i, n in enumerate(names)]
+    got = sorted((r.normalized, r.publisher, r.rows)
+                 for r in name_variants(facts(spark, rows)).collect())
+    assert got == sorted([("north house", n, 1) for n in names[:4]])
