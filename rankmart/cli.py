@@ -5,6 +5,7 @@
     python -m rankmart query rank_changes --tables /data/charts --out /out/rank_changes
     python -m rankmart reports --tables /data/charts --out /out/reports
     python -m rankmart load --tables /data/charts --warehouse /wh [--stream --arrivals /in]
+    python -m rankmart load --tables /data/charts --warehouse /wh --saved /saved-json
 
 On a cluster, ``spark-submit`` a script that calls ``rankmart.cli.main()``.
 A streaming load keeps its progress under the warehouse, so running the same
@@ -21,6 +22,7 @@ from rankmart.plans import (documents, estimates, history, loading, publishers,
 from rankmart.plans.warehouse import Warehouse, apply_documents, base_tables
 from rankmart.session import get_session
 from rankmart.sources import tables
+from rankmart.sources.overview import read_saved_responses
 from rankmart.streaming.documents import response_stream, run_document_stream
 
 MODULES = [reports, streaks, history, publishers, quality, estimates, documents, loading,
@@ -73,6 +75,7 @@ def main(argv: list[str] | None = None) -> None:
     ld.add_argument("--warehouse", required=True, help="warehouse root folder")
     ld.add_argument("--stream", action="store_true", help="load as a restartable stream")
     ld.add_argument("--arrivals", help="with --stream: folder where fetch files arrive")
+    ld.add_argument("--saved", help="load saved JSON documents from this folder instead")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -95,6 +98,8 @@ def main(argv: list[str] | None = None) -> None:
                       else loading.responses_stream(spark, args.tables))
             run_document_stream(stream, wh, wh.path("loads", "stream-checkpoint")) \
                 .awaitTermination()
+        elif args.saved:
+            apply_documents(wh, read_saved_responses(spark, args.saved))
         else:
             apply_documents(wh, tables.responses(spark, args.tables))
         loading.load_summary(wh).show(truncate=False)

@@ -12,7 +12,7 @@ the chosen bodies are parsed in full.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmart.functions.keys import (book_key, date_id, natural_key, parse_date, parse_price,
@@ -32,6 +32,31 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD
 SPREAD_FACTOR = 8
 
 
+def read_saved_responses(spark: SparkSession, folder: str, edition: str | None = None) -> DataFrame:
+    """Saved overview documents (one JSON file each) in the shape of the responses table.
+
+    Files under ``edition=<name>/`` folders take that edition; otherwise
+    ``edition`` is used.  Each file counts as one successful fetch: its id is
+    a 64-bit hash of the file path, its arrival time the file's modification
+    time, and its requested date a ``yyyy-MM-dd`` found in the file name
+    (null if none).  Bodies are read whole and then go through the same
+    checks as fetched ones, so a truncated file is rejected as ``bad_json``.
+    """
+    raw = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "false")
+           .text(folder))
+    has_edition = "edition" in raw.columns
+    path = F.col("_metadata.file_path")
+    return raw.select(
+        F.xxhash64(path).alias("fetch_id"),
+        (F.col("edition") if has_edition else F.lit(edition)).cast("string").alias("edition"),
+        F.nullif(F.regexp_extract(path, r"(\d{4}-\d{2}-\d{2})[^/]*$", 1), F.lit(""))
+        .alias("requested_date"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(200).alias("status_code"),
+        F.col("value").alias("body"),
+    )
+
+
 def spread_bodies(responses: DataFrame) -> DataFrame:
     """Spread fetch rows over more cores when the scan yields too few partitions.
 

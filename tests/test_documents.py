@@ -220,3 +220,34 @@ def test_chain_walk_stops_on_cycles_gaps_and_range(spark):
                       ("E", d("2024-01-07"), 0)]
     gaps = sorted(rows_of(D.chain_gaps(used, "2024-01-07", "2024-01-31")))
     assert gaps == [("B", d("2024-01-07"), d("2024-01-14"))]
+
+
+def test_saved_response_files(spark):
+    """Made-up documents saved as JSON files read like fetched responses."""
+    import os
+    import tempfile
+
+    from made_up_docs import book, doc, lst
+    from rankmart.sources.overview import read_saved_responses
+
+    root = tempfile.mkdtemp(prefix="saved-")
+    os.makedirs(os.path.join(root, "edition=E1"))
+    os.makedirs(os.path.join(root, "edition=E2"))
+    files = {
+        "edition=E1/overview-2024-01-07.json": doc("2024-01-07", [lst(1, [
+            book("9780000000001", "ONE", "2024-01-02 00:00:00"),
+            book("9780000000002", "TWO", "2024-01-02 00:00:00", rank=2)])]),
+        "edition=E2/overview-2024-01-07.json": doc("2024-01-07", [lst(2, [
+            book("9780000000003", "THREE", "2024-01-02 00:00:00")])]),
+        "edition=E2/broken-2024-01-14.json": doc("2024-01-14", [])[:30],
+    }
+    for name, text in files.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    responses = read_saved_responses(spark, root)
+    assert sorted(r.edition for r in responses.collect()) == ["E1", "E2", "E2"]
+    d = D.Documents(responses)
+    assert sorted(r.reason or "" for r in d.status.collect()) == ["", "", "bad_json"]
+    facts = D.kept_facts(d.entries())
+    assert sorted((r.list_id, r.rank) for r in facts.collect()) == [(1, 1), (1, 2), (2, 1)]
+    assert {r.requested_date for r in responses.collect()} == {"2024-01-07", "2024-01-14"}
