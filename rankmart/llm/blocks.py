@@ -69,9 +69,10 @@ class TextBlock:
         self._sums: dict[bool, np.ndarray] = {}
 
     @classmethod
-    def of(cls, texts: list[str | None]) -> TextBlock:
+    def of(cls, texts: list[str | None] | pa.Array) -> TextBlock:
         """A block of the given texts."""
-        rows = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        rows = pa.RecordBatch.from_arrays([texts], names=["text"])
         return next(text_blocks(iter([rows]), block_bytes=1 << 62), cls(rows, np.empty(0, np.uint8), np.zeros(1, np.int64)))
 
     def __len__(self) -> int:
