@@ -61,6 +61,19 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
 
 
+def keep_clean(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
+    """The documents that pass, with all their columns and the failed lines taken out of ``text``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            judged = judge_block(block, rules)
+            at = block.rows.schema.get_field_index("text")
+            cleaned = judged.column("clean_text").cast(block.rows.schema.field(at).type)
+            yield block.rows.set_column(at, block.rows.schema.field(at), cleaned).filter(judged.column("kept"))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def distinct_per_text(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     """How many different hashes each text has."""
     order = np.lexsort((hashes, text))
