@@ -36,7 +36,7 @@ ANCHOR = 28
 BEFORE = LENGTH - ANCHOR  # a passage starts at most so far before its anchor
 RUN_SUFFIXES = 100_000
 BUCKET_SUFFIXES = 100_000
-SHARED_BYTES = 128 << 20
+SHARED_BYTES = 32 << 20
 _U = np.uint64
 
 
@@ -175,10 +175,25 @@ def _merge_bucket(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names=["place", "first", "last"])
 
 
+def _join_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text, sorted ranges that overlap or touch as one; as a flat list of their limits."""
+    for batch in batches:
+        ranges = batch.column("ranges")
+        text = np.repeat(np.arange(batch.num_rows), np.diff(ranges.offsets.to_numpy()))
+        first, last = ((text << 32) + ranges.flatten().field(name).to_numpy() for name in ("first", "last"))
+        new = np.append(True, first[1:] > np.maximum.accumulate(last)[:-1])
+        begin = np.flatnonzero(new)
+        limits = np.stack((first[begin], np.maximum.reduceat(last, begin)), axis=1) & 0xFFFFFFFF
+        offsets = 2 * np.searchsorted(text[begin], np.arange(batch.num_rows + 1))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("place"), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(limits.ravel().astype(np.int32)))],
+            names=["place", "covered"])
+
+
 def _attach(docs: DataFrame, lists: DataFrame, column: str, how: str) -> DataFrame:
     """Join a list per document to the documents; small ones go to the texts, not the other way."""
     lists = materialize(lists, column)
-    size = lists.agg(F.sum(F.size(column) * 8 + 32)).first()[0] or 0
+    size = lists.agg(F.sum(F.size(column) * 4 + 64)).first()[0] or 0
     return docs.join(F.broadcast(lists) if size <= SHARED_BYTES else lists, "place", how)
 
 
@@ -192,17 +207,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     total = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
     runs = wanted.mapInArrow(_cut_runs(-(-total // BUCKET_SUFFIXES) or 1), RUN_SCHEMA)
     covered = (runs.groupBy("bucket").applyInArrow(_merge_bucket, "place long, first int, last int")
-               .groupBy("place").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("covered")))
+               .groupBy("place").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
+               .mapInArrow(_join_ranges, "place long, covered array<int>"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             ranges = block.rows.column("covered")
             counts = np.diff(ranges.offsets.to_numpy())
             text = np.repeat(np.arange(len(block)), counts)
-            flat = ranges.flatten()
+            limits = block.offsets[text] + ranges.flatten().to_numpy()
             step = np.zeros(len(block.data) + 1, np.int64)
-            for name, by in (("first", 1), ("last", -1)):
-                np.add.at(step, block.offsets[text] + flat.field(name).to_numpy(), by)
+            np.add.at(step, limits[::2], 1)
+            np.add.at(step, limits[1::2], -1)
             gone = np.cumsum(step[:-1]) > 0
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
@@ -214,8 +230,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                  pa.array(block.count(begins)), pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return (_attach(docs, covered, "covered", "left").withColumn("covered", F.coalesce("covered", F.expr(
-        "cast(array() as array<struct<first:int,last:int>>)")))
+    return (_attach(docs, covered, "covered", "left").withColumn("covered", F.coalesce("covered", F.expr("cast(array() as array<int>)")))
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
 
 
