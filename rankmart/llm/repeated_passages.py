@@ -78,15 +78,15 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 RUN_SCHEMA = ("bucket long, shared binary, rest binary, before binary, n_before array<int>, n_after array<int>, "
-              "anchor array<long>, doc_id array<long>, place array<long>, at array<int>")
+              "doc_id array<long>, place array<long>, at array<int>")
 
 
 def _cut_runs(n_buckets: int):
     """Cut the suffixes at the wanted anchors out of each text; emit sorted runs per bucket."""
 
     def flush(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        around, *rest = (np.concatenate(c) for c in zip(*parts, strict=True))
-        bucket = (mix(rest[2].view(_U)) % _U(n_buckets)).astype(np.int64)
+        around, anchor, *rest = (np.concatenate(c) for c in zip(*parts, strict=True))
+        bucket = (mix(anchor) % _U(n_buckets)).astype(np.int64)
         after = np.ascontiguousarray(around[:, BEFORE:])
         # Sorting by anchor first keeps suffixes that can be equal side by side.
         order = np.lexsort((after.view(f"S{LENGTH}").ravel(), bucket))
@@ -95,7 +95,7 @@ def _cut_runs(n_buckets: int):
             own = order[a:b]
             shared, tails = front_code(after[own])
             columns = [c[own] for c in rest]
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32()]
+            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(bucket[own[0]])]), pa.array([shared]), pa.array([tails]), pa.array([around[own, :BEFORE].tobytes()]),
                  *(pa.array([c], pa.list_(t)) for c, t in zip(columns, types, strict=True))],
@@ -114,8 +114,7 @@ def _cut_runs(n_buckets: int):
             n_before, n_after = np.minimum(at, BEFORE), np.minimum(block.offsets[text + 1] - here, LENGTH)
             around[:, BEFORE:][np.arange(LENGTH) >= n_after[:, None]] = 0
             doc_ids = block.rows.column("doc_id").cast(pa.int64()).fill_null(-(1 << 63)).to_numpy()
-            parts.append((around, n_before, n_after, block.hashes(here, here + ANCHOR, lower=False).view(np.int64),
-                          doc_ids[text], block.rows.column("place").to_numpy()[text], at))
+            parts.append((around, block.hashes(here, here + ANCHOR, lower=False), n_before, n_after, doc_ids[text], block.rows.column("place").to_numpy()[text], at))
             held += len(at)
             if held >= RUN_SUFFIXES:
                 yield from flush(parts)
@@ -190,26 +189,24 @@ def _join_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["place", "covered"])
 
 
-def _attach(docs: DataFrame, lists: DataFrame, column: str, how: str) -> DataFrame:
-    """Join a list per document to the documents; small ones go to the texts, not the other way."""
-    lists = materialize(lists, column)
-    size = lists.agg(F.sum(F.size(column) * 4 + 64)).first()[0] or 0
-    return docs.join(F.broadcast(lists) if size <= SHARED_BYTES else lists, "place", how)
-
-
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, the text's size, what was removed, and the text that is left (as bytes)."""
     docs = docs.select("doc_id", "text").withColumn("place", F.monotonically_increasing_id())
     found = docs.select("place", "text").mapInArrow(_find_anchors, "anchor long, place long, at int")
     repeated = (found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
                 .groupBy("place").agg(F.sort_array(F.collect_list("at")).alias("wanted")))
-    wanted = _attach(docs, repeated, "wanted", "inner")
-    total = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
-    runs = wanted.mapInArrow(_cut_runs(-(-total // BUCKET_SUFFIXES) or 1), RUN_SCHEMA)
+    repeated = materialize(repeated, "repeated-anchors")
+    total = repeated.agg(F.sum(F.size("wanted"))).first()[0] or 0
+    runs = docs.join(repeated, "place").mapInArrow(_cut_runs(-(-total // BUCKET_SUFFIXES) or 1), RUN_SCHEMA)
     covered = (runs.groupBy("bucket").applyInArrow(_merge_bucket, "place long, first int, last int")
                .groupBy("place").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
                .mapInArrow(_join_ranges, "place long, covered array<int>"))
 
+    covered = materialize(covered, "covered-ranges")
+    size = covered.agg(F.sum(F.size("covered") * 4 + 64)).first()[0] or 0
+    if size <= SHARED_BYTES:  # short lists go to the texts; otherwise both are shuffled
+        covered = F.broadcast(covered)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             ranges = block.rows.column("covered")
@@ -230,7 +227,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                  pa.array(block.count(begins)), pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return (_attach(docs, covered, "covered", "left").withColumn("covered", F.coalesce("covered", F.expr("cast(array() as array<int>)")))
+    return (docs.join(covered, "place", "left").withColumn("covered", F.coalesce("covered", F.expr("cast(array() as array<int>)")))
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
 
 
