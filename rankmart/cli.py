@@ -76,6 +76,9 @@ def main(argv: list[str] | None = None) -> None:
     ld.add_argument("--stream", action="store_true", help="load as a restartable stream")
     ld.add_argument("--arrivals", help="with --stream: folder where fetch files arrive")
     ld.add_argument("--saved", help="load saved JSON documents from this folder instead")
+    ld.add_argument("--start", help="first publication date to load (yyyy-mm-dd)")
+    ld.add_argument("--end", help="last publication date to load")
+    ld.add_argument("--publish", help="write the loaded tables here, for queries and reports")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -99,7 +102,9 @@ def main(argv: list[str] | None = None) -> None:
             run_document_stream(stream, wh, wh.path("loads", "stream-checkpoint")) \
                 .awaitTermination()
         elif args.saved:
-            apply_documents(wh, read_saved_responses(spark, args.saved))
+            apply_documents(wh, read_saved_responses(spark, args.saved), start=args.start, end=args.end)
         else:
-            apply_documents(wh, tables.responses(spark, args.tables))
+            apply_documents(wh, tables.responses(spark, args.tables), start=args.start, end=args.end)
+        if args.publish:
+            wh.publish(args.publish)
         loading.load_summary(wh).show(truncate=False)

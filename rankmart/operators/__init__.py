@@ -1,6 +1,6 @@
 """Reusable DataFrame building blocks for ranked-list history."""
 
-from rankmart.operators.joins import broadcast_bounded, broadcast_if_small
+from rankmart.operators.joins import broadcast_bounded
 from rankmart.operators.latest import first_by_order
 from rankmart.operators.merge import merge_actions, replace_rows
 from rankmart.operators.ranking import (competition_rank, dense_rank_values, rows_at_group_max,
@@ -9,7 +9,7 @@ from rankmart.operators.sequences import (carry_to_next_publication, islands, nu
                                           previous_publication)
 
 __all__ = [
-    "broadcast_bounded", "broadcast_if_small", "first_by_order", "merge_actions",
+    "broadcast_bounded", "first_by_order", "merge_actions",
     "replace_rows", "competition_rank", "dense_rank_values", "rows_at_group_max",
     "rows_at_max", "carry_to_next_publication", "islands", "number_dates",
     "previous_publication",

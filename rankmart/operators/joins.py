@@ -1,4 +1,4 @@
-"""Joins whose broadcast side is bounded by a check rather than by hope."""
+"""Joins whose broadcast side is bounded by the query's parameters."""
 
 from __future__ import annotations
 
@@ -9,16 +9,6 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The count runs on ``df`` alone (which callers materialise first when it is
-    expensive).  Larger inputs are returned unmarked and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def broadcast_bounded(df: DataFrame, bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` when a bound known from the parameters (e.g. the number of
     days in a date range) guarantees it is small; otherwise leave it to a shuffle."""

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmart.functions.keys import date_id, epoch_day, epoch_second, parse_date
-from rankmart.operators.joins import broadcast_if_small
 from rankmart.operators.latest import first_by_order
 from rankmart.operators.materialize import materialize
 from rankmart.operators.merge import merge_actions, replace_rows
@@ -30,7 +29,7 @@ from rankmart.schemas import BOOKS_SCHEMA, LIST_FIELDS, LISTS_SCHEMA, PLACEMENTS
 from rankmart.sources import tables
 from rankmart.sources.overview import (REJECT_JSON, REJECT_NO_ISBN, entry_key, fact_columns,
                                        fetch_status, list_versions, parse_used_documents,
-                                       spread_bodies, used_fetches, document_entries)
+                                       used_fetches, document_entries)
 
 CHAIN_START, CHAIN_END = "2023-12-31", "2024-06-30"
 LATE_AFTER_DAYS = 7
@@ -47,7 +46,7 @@ class Documents:
     """
 
     def __init__(self, responses: DataFrame):
-        self.responses = spread_bodies(responses)
+        self.responses = responses
         self.status = materialize(fetch_status(self.responses), "fetch-status")
         self.used = materialize(used_fetches(self.status), "used-fetches")
         self.docs = parse_used_documents(self.responses, self.used)
@@ -59,15 +58,17 @@ class Documents:
         return list_versions(self.docs)
 
 
-def kept_facts(entries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One fact per (published date, list, book): the first entry within its document."""
+def kept_facts(entries: DataFrame, extra: tuple[str, ...] = (),
+               per: tuple[str, ...] = ()) -> DataFrame:
+    """One fact per (published date, list, book), and per value of the ``per`` columns:
+    the first entry within its document, from the smallest edition."""
     keyed = entries.where(F.col("book_sk").isNotNull())
     first = first_by_order(
-        keyed, ["published_date", "list_id", "book_sk"],
+        keyed, ["published_date", "list_id", "book_sk", *per],
         [F.col("edition"), F.col("list_position"), F.col("book_position")],
         ["bestsellers_date", "published_date_description", "publisher", "rank",
          "rank_last_week", "weeks_on_list", *extra])
-    return fact_columns(first, extra)
+    return fact_columns(first, (*per, *extra))
 
 
 # Orderings of document versions: smaller is newer.  Rows that predate every
@@ -257,7 +258,7 @@ def chain_walk(used: DataFrame, start: str = CHAIN_START, end: str = CHAIN_END)
 
 def attempt_summary(d: Documents) -> DataFrame:
     used_ids = d.used.select("fetch_id", F.lit(True).alias("_used"))
-    status = d.status.join(broadcast_if_small(used_ids), "fetch_id", "left")
+    status = d.status.join(used_ids, "fetch_id", "left")
     code = F.col("status_code")
     failed = (~code.isin(200, 429)) | ((code == 200) & (F.col("reason") == REJECT_JSON))
     return status.groupBy("edition", "requested_date").agg(

@@ -7,7 +7,7 @@ are ``6 - rank`` for a positive rank, not clamped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankmart.functions.scoring import DEFAULT_POINTS_BASE
@@ -156,3 +156,13 @@ WITH c AS (
 SELECT normalized, publisher, rows FROM c
 WHERE normalized IN (SELECT normalized FROM c GROUP BY normalized HAVING count(*) >= 2)
 """
+
+
+def publisher_list_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and publisher, every list its books charted on with the best rank there,
+    and how many lists that makes."""
+    best = (tables.placements(spark, tables_dir)
+            .groupBy(F.year("published_date").alias("published_year"), "publisher", "list_id")
+            .agg(F.min("rank").alias("best_rank")))
+    lists = F.count("*").over(Window.partitionBy("published_year", "publisher"))
+    return best.withColumn("lists", lists)

@@ -51,6 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share: "
+                           "intermediate tables are stored there")
     local = tempfile.mkdtemp(prefix="rankmart-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

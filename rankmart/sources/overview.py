@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rankmart.functions.keys import (book_key, date_id, natural_key, parse_date, parse_price,
                                      parse_timestamp)
-from rankmart.operators.joins import broadcast_if_small
 from rankmart.schemas import CORRUPT_FIELD, DOCUMENT_HEADER_SCHEMA, DOCUMENT_SCHEMA
 
 REJECT_HTTP = "http_status"
@@ -28,10 +27,6 @@ REJECT_NO_ISBN = "no_isbn"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
-# At most this many partitions are made from each partition of a small scan.
-SPREAD_FACTOR = 8
-
-
 def read_saved_responses(spark: SparkSession, folder: str, edition: str | None = None) -> DataFrame:
     """Saved overview documents (one JSON file each) in the shape of the responses table.
 
@@ -57,26 +52,6 @@ def read_saved_responses(spark: SparkSession, folder: str, edition: str | None =
     )
 
 
-def spread_bodies(responses: DataFrame) -> DataFrame:
-    """Spread fetch rows over more cores when the scan yields too few partitions.
-
-    A fetch row carries a whole document (up to several hundred KB), so a
-    small table or a small stream batch is read as a handful of splits and
-    parsed by a handful of tasks.  When the scan has fewer partitions than
-    the session's default parallelism (which bounds the input to a few split
-    sizes), the rows are dealt round-robin into up to ``SPREAD_FACTOR`` times
-    as many partitions, never more than the parallelism, and kept in memory
-    for the passes that follow.  A large input already has enough splits and
-    is returned untouched, never shuffled.
-    """
-    parallelism = responses.sparkSession.sparkContext.defaultParallelism
-    current = max(1, responses.rdd.getNumPartitions())
-    target = min(parallelism, current * SPREAD_FACTOR)
-    if target <= current:
-        return responses
-    return responses.repartition(target).persist()
-
-
 def fetch_status(responses: DataFrame) -> DataFrame:
     """One row per fetch with its header fields and the reason it is rejected.
 
@@ -127,7 +102,7 @@ def parse_used_documents(responses: DataFrame, used: DataFrame) -> DataFrame:
     ``results.lists`` array).
     """
     bodies = responses.select("fetch_id", "body")
-    picked = bodies.join(broadcast_if_small(used), "fetch_id")
+    picked = bodies.join(used, "fetch_id")
     doc = F.from_json("body", DOCUMENT_SCHEMA, JSON_OPTIONS)
     return picked.select(*[c for c in used.columns], doc["results"]["lists"].alias("lists"))
 
