@@ -1,14 +1,15 @@
 """Link texts whose word n-gram sets are similar, exactly, through parity sketches.
 
-Every n-gram of a text flips one bit of its sketch, so the number of differing bits never
-exceeds the number of n-grams that only one of two texts has.  Texts of similar size get
-sketches of the same width, cut into more words than two linked texts can differ in.
+The hash of every n-gram of a text is XORed into one word of its sketch, so two sketches
+never differ in more words than there are n-grams that only one of the texts has.  Texts of
+similar size get sketches of the same width, with more words than linked texts can differ in.
 Linked texts therefore agree in some words, and the spare words allow each text to leave
 out its emptiest, least telling ones: both keep the fullest word on which they agree.
 
 1. ``sketch``: texts with equal sets form a class; each class emits its sketch words as keys.
 2. Classes that share a key are compared with the key's smallest class, on their full sets.
-3. Keys that still join several components are looked at again: a short sketch rules out
+3. Keys that still join several components are looked at again: a short sketch, in which
+   every n-gram flips one bit, differs in no more bits than the sets in n-grams and rules out
    most pairs, and few enough of the rest are checked to connect what can be connected.
    A last pass checks every pair that is still open, so no link between components is lost.
 
@@ -72,9 +73,22 @@ def _limits(n: int) -> tuple[int, ...]:
 
 
 def sketch_words(grams: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """A parity sketch of ``n_words`` 64-bit words, and how many bits each has set."""
-    bits = np.bincount((grams % _U(64 * n_words)).astype(np.int64), minlength=64 * n_words) & 1
-    return np.packbits(bits.astype(np.uint8)).view(_U), bits.reshape(n_words, 64).sum(1)
+    """The set's sketch of 64-bit words, and how many n-grams went into each.
+
+    An n-gram's hash picks its word, in the order of the sorted hashes.
+    """
+    word = (((grams >> _U(32)) * _U(n_words)) >> _U(32)).astype(np.int64)
+    counts = np.bincount(word, minlength=n_words)
+    full = counts > 0
+    words = np.zeros(n_words, _U)
+    words[full] = np.bitwise_xor.reduceat(grams, (np.cumsum(counts) - counts)[full])
+    return words, counts
+
+
+def short_sketch(grams: np.ndarray) -> bytes:
+    """A parity sketch in which every n-gram flips one bit."""
+    bits = np.bincount((grams % _U(64 * SHORT_WORDS)).astype(np.int64), minlength=64 * SHORT_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
 def keys_of(grams: np.ndarray, similarity: Similarity) -> np.ndarray:
@@ -144,7 +158,7 @@ def _sets(docs: DataFrame, sketches: DataFrame, classes: DataFrame, similarity:
             limits = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("class"), pa.ListArray.from_arrays(pa.array(limits), pa.array(np.concatenate(sets).view(np.int64))),
-                 pa.array([sketch_words(s, SHORT_WORDS)[0].tobytes() for s in sets])], names=["class", "grams", "short"])
+                 pa.array([short_sketch(s) for s in sets])], names=["class", "grams", "short"])
 
     return materialize(docs.join(wanted, "place").select("class", "text")
                        .mapInArrow(run, "class long, grams array<long>, short binary"), "gram-sets")
