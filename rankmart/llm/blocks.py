@@ -10,7 +10,6 @@ computed for a whole block at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +33,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_MULTIPLIER, -1, 1 << 64)
-    both = []
-    for m in (_MULTIPLIER, inverse):
-        p = np.full(n + 1, m, _U)
-        p[0] = 1
-        both.append(np.multiply.accumulate(p))
-    return both[0], both[1]
+_known_powers: list[np.ndarray] = [np.ones(1, _U)] * 2
+
+
+def _powers(n: int) -> list[np.ndarray]:
+    """Powers of the multiplier and of its inverse, at least up to the n-th; kept for the next block."""
+    if len(_known_powers[0]) <= n:
+        for k, m in enumerate((_MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64))):
+            p = np.full(n + n // 8 + 2, m, _U)
+            p[0] = 1
+            _known_powers[k] = np.multiply.accumulate(p)
+    return _known_powers
 
 
 _BYTE_CODES = mix(np.arange(1, 257, dtype=_U) * _U(0xD6E8FEB86659FD93))
@@ -110,7 +111,7 @@ class TextBlock:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
         """64-bit hashes of byte ranges: equal exactly when the bytes are, but for chance."""
-        forward, back = _powers(1 << max(21, int(len(self.data)).bit_length()))
+        forward, back = _powers(len(self.data))
         if lower not in self._sums:
             codes = _BYTE_CODES[self.lowered() if lower else self.data]
             codes *= forward[:len(codes)]

@@ -45,7 +45,7 @@ class SearchOptions:
     near_terms: int = 5
     near_span: int = 40
     item_bytes: int = 16 << 20
-    segment_bytes: int = 4 << 20
+    segment_bytes: int = 2 << 20
 
 
 class Items:

@@ -27,7 +27,7 @@ from rankmart.llm.blocks import TextBlock, text_blocks
 
 MARK = "▁"
 SPACE_RUNS = -1e8  # pieces scored below merge last, and strictly from left to right
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 19
 _U = np.uint64
 
 
