@@ -158,5 +158,5 @@ def signature_rules() -> list[Rule]:
     for label in dict.fromkeys(label for label, _, _ in _entries(LICENSES)):
         escaped = label.replace(".", r"\.")
         rules.append(Rule(label, "spdx-license-identifier",
-                          rf"(?i)SPDX-License-Identifier:\s*{escaped}(?:-only|-or-later)?(?![\w.-])", TAG))
+                          rf"(?i)SPDX-License-Identifier:\s*{escaped}(?:-only|-or-later)?(?![\w-]|\.\w)", TAG))
     return rules

@@ -8,7 +8,8 @@ Two passes over every text:
    into ASCII, spelled digits ("four two ...") into digits, and "[at]" / " dot " into
    ``@`` / ``.``. Each step records which source characters every output character came
    from. The same detectors then run on the rewritten text, and what they find is
-   mapped back to the source. A find that overlaps one from the first pass is dropped.
+   mapped back to the source. A find that overlaps one from the first pass is dropped,
+   unless it covers it and more.
 
 Offsets are code points of the source text, end exclusive.  A null text is empty
 and has no spans.  Rows are independent, so repeated or null ids need no care.
@@ -177,8 +178,8 @@ def disguised(text: str, plain: list[Span]) -> list[Span]:
     found = []
     for start, end, kind in detect(aligned.text):
         a, b = aligned.source(start, end)
-        before = bisect_right(starts, b - 1)
-        if not before or reach[before - 1] <= a:
+        known = taken[bisect_right(reach, a):bisect_right(starts, b - 1)]
+        if all(a <= s[0] and s[1] <= b and b - a > s[1] - s[0] for s in known if s[1] > a):
             found.append((a, b, kind))
     return found
 

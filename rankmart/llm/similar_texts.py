@@ -6,7 +6,7 @@ similar size get sketches of the same width, with more words than linked texts c
 Linked texts therefore agree in some words, and the spare words allow each text to leave
 out its emptiest, least telling ones: both keep the fullest word on which they agree.
 
-1. ``sketch``: texts with equal sets form a class; each class emits its sketch words as keys.
+1. Texts with equal sets form a class; each class emits its sketch words as keys.
 2. Classes that share a key are compared with the key's smallest class, on their full sets.
 3. Keys that still join several components are looked at again: a short sketch, in which
    every n-gram flips one bit, differs in no more bits than the sets in n-grams and rules out
@@ -127,24 +127,31 @@ def set_class(grams: np.ndarray) -> int:
     return int(mix(np.array([grams.sum(dtype=_U) + _U(len(grams))], _U)).view(np.int64)[0])
 
 
-def sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """(place, doc_id, n_grams, class, keys); only the first of equal sets in a block carries keys."""
+def class_keys(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """(class, key) of every set; equal sets of one block count once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in gram_sets(batches, similarity.size):
+            own = {set_class(s): s for s in sets if len(s)}
+            keys = [keys_of(s, similarity) for s in own.values()]
+            classes = np.repeat(np.array(list(own), np.int64), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(classes), pa.array(np.concatenate([np.empty(0, _U), *keys]).view(np.int64))], names=["class", "key"])
+
+    return docs.select("text").mapInArrow(run, "class long, key long")
+
+
+def set_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """(place, doc_id, n_grams, class) of every text; texts without words have no class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in gram_sets(batches, similarity.size):
-            classes = [set_class(s) if len(s) else None for s in sets]
-            seen: set[int | None] = {None}
-            keys = []
-            for c, s in zip(classes, sets, strict=True):
-                keys.append(np.empty(0, np.int64) if c in seen else keys_of(s, similarity).view(np.int64))
-                seen.add(c)
-            limits = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("place"), rows.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(classes, pa.int64()), pa.ListArray.from_arrays(pa.array(limits), pa.array(np.concatenate(keys)))],
-                names=["place", "doc_id", "n_grams", "class", "keys"])
+                 pa.array([set_class(s) if len(s) else None for s in sets], pa.int64())],
+                names=["place", "doc_id", "n_grams", "class"])
 
-    return docs.mapInArrow(run, "place long, doc_id long, n_grams long, class long, keys array<long>")
+    return docs.mapInArrow(run, "place long, doc_id long, n_grams long, class long")
 
 
 def _sets(docs: DataFrame, sketches: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -241,8 +248,8 @@ def similar_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     ``place`` is the row's place in ``docs`` (``monotonically_increasing_id``).
     """
     docs = docs.select("doc_id", "text").withColumn("place", F.monotonically_increasing_id())
-    sketches = materialize(sketch(docs, similarity), "sketches")
-    keys = sketches.select("class", F.explode("keys").alias("key"))
+    sketches = materialize(set_classes(docs, similarity), "set-classes")
+    keys = class_keys(docs, similarity)
     own = Window.partitionBy("key")
     members = materialize(
         keys.withColumn("least", F.min("class").over(own)).withColumn("most", F.max("class").over(own))
