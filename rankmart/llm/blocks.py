@@ -1,7 +1,7 @@
 """Whole Arrow batches of text as flat byte arrays, for numpy code inside tasks.
 
 Spark hands a task its rows as Arrow batches.  ``text_blocks`` cuts them into
-blocks of whole texts of a few megabytes, so that the arrays derived from a
+blocks of whole texts of half a megabyte, so that the arrays derived from a
 block stay small whatever the batch size; one very long text is a block of its
 own.  A null text counts as empty.  Words, lines and their hashes are then
 computed for a whole block at once.
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 WHITE_SPACE = b" \t\n\v\f\r"
 # Everything in ASCII but digits and lower-case letters (applied after lower-casing).

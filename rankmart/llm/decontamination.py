@@ -1,6 +1,6 @@
 """Find benchmark passages in a training corpus with a positional inverted index.
 
-``build_index`` stores, for segments of a few megabytes of documents, where each term
+``build_index`` stores, for segments of a megabyte of documents, where each term
 occurs (its postings).  ``search`` then looks for every run of ``window`` consecutive
 words of a benchmark item:
 
@@ -45,7 +45,7 @@ class SearchOptions:
     near_terms: int = 5
     near_span: int = 40
     item_bytes: int = 16 << 20
-    segment_bytes: int = 2 << 20
+    segment_bytes: int = 1 << 20
 
 
 class Items:
