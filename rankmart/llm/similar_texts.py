@@ -85,10 +85,10 @@ def sketch_words(grams: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarra
     return words, counts
 
 
-def short_sketch(grams: np.ndarray) -> bytes:
+def short_sketch(grams: np.ndarray) -> np.ndarray:
     """A parity sketch in which every n-gram flips one bit."""
     bits = np.bincount((grams % _U(64 * SHORT_WORDS)).astype(np.int64), minlength=64 * SHORT_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).tobytes()
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def keys_of(grams: np.ndarray, similarity: Similarity) -> np.ndarray:
@@ -165,10 +165,22 @@ def _sets(docs: DataFrame, sketches: DataFrame, classes: DataFrame, similarity:
             limits = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("class"), pa.ListArray.from_arrays(pa.array(limits), pa.array(np.concatenate(sets).view(np.int64))),
-                 pa.array([short_sketch(s) for s in sets])], names=["class", "grams", "short"])
+                 pa.array([short_sketch(s) for s in sets], pa.list_(pa.int64()))], names=["class", "grams", "short"])
 
     return materialize(docs.join(wanted, "place").select("class", "text")
-                       .mapInArrow(run, "class long, grams array<long>, short binary"), "gram-sets")
+                       .mapInArrow(run, "class long, grams array<long>, short array<long>"), "gram-sets")
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that sizes and short sketches do not rule out, so that fewer full sets are moved."""
+    short = sets.select("class", F.size("grams").alias("n"), "short")
+    first, second = (short.toDF(side, f"n_{side}", f"short_{side}") for side in "ab")
+    differing = F.aggregate(F.zip_with("short_a", "short_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
+    at_least = F.greatest(differing, F.abs(F.col("n_a") - F.col("n_b"))).cast("long")
+    return (pairs.distinct().join(first, "a").join(second, "b")
+            .where(at_least * (100 + similarity.percent) <= (100 - similarity.percent) * (F.col("n_a") + F.col("n_b")))
+            .select("a", "b"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -195,7 +207,7 @@ def _bridges(classes: np.ndarray, sizes: np.ndarray, short: np.ndarray, groups:
             if (groups == groups[0]).all():
                 return
             continue
-        differing = np.bitwise_count(short[rest] ^ short[i]).sum(1, dtype=np.int64)
+        differing = np.bitwise_count((short[rest] ^ short[i]).view(_U)).sum(1, dtype=np.int64)
         rest = rest[differing * scale <= (100 - similarity.percent) * (sizes[rest] + sizes[i])]
         if not every:
             rest = rest[np.unique(groups[rest], return_index=True)[1]]
@@ -218,7 +230,7 @@ def _open_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, similarit
 
         def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
             keys, classes, groups, sizes = (table[c].to_numpy() for c in ("key", "class", "group", "n"))
-            short = np.frombuffer(b"".join(table["short"].to_pylist()), _U).reshape(-1, SHORT_WORDS)
+            short = table["short"].combine_chunks().flatten().to_numpy().reshape(-1, SHORT_WORDS)
             begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             found: set[tuple[int, int]] = set()
             for a, b in zip(begin, np.append(begin[1:], len(keys)), strict=True):
@@ -256,7 +268,7 @@ def similar_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         .where("least != most").select("key", "class", "least").distinct(), "shared-keys")
     sets = _sets(docs, sketches, members.select("class").distinct(), similarity)
     pairs = members.where("class != least").select(F.col("least").alias("a"), F.col("class").alias("b"))
-    roots = component_roots(_links(pairs, sets, similarity))
+    roots = component_roots(_links(_possible(pairs, sets, similarity), sets, similarity))
     for every in (False, True):
         links = materialize(_links(_open_pairs(members, roots, sets, similarity, every), sets, similarity), "links")
         if not links.isEmpty():
