@@ -217,13 +217,18 @@ def _bridges(classes: np.ndarray, sizes: np.ndarray, short: np.ndarray, groups:
             groups[np.isin(groups, groups[rest])] = groups[i]
 
 
-def _open_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity, every: bool) -> DataFrame:
-    """Pairs left to check under keys that still hold classes of several components."""
-    group = F.coalesce("root", "class").alias("group")
-    grouped = members.join(roots.withColumnRenamed("node", "class"), "class", "left").select("key", "class", group)
-    several = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    rows = (grouped.join(several.select("key"), "key", "left_semi")
-            .join(sets.select("class", F.size("grams").alias("n"), "short"), "class"))
+def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(key, class, group) under keys that still hold classes of several components (groups)."""
+    own = Window.partitionBy("key")
+    return (members.join(roots.withColumnRenamed("node", "class"), "class", "left")
+            .select("key", "class", F.coalesce("root", "class").alias("group"))
+            .withColumn("low", F.min("group").over(own)).withColumn("high", F.max("group").over(own))
+            .where("low != high").select("key", "class", "group"))
+
+
+def _open_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, every: bool) -> DataFrame:
+    """Pairs of different groups left to check under the same key."""
+    rows = members.join(sets.select("class", F.size("grams").alias("n"), "short"), "class")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -270,7 +275,9 @@ def similar_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     pairs = members.where("class != least").select(F.col("least").alias("a"), F.col("class").alias("b"))
     roots = component_roots(_links(_possible(pairs, sets, similarity), sets, similarity))
     for every in (False, True):
-        links = materialize(_links(_open_pairs(members, roots, sets, similarity, every), sets, similarity), "links")
+        # Components only grow, so keys settled in one pass stay settled in the next.
+        members = materialize(_open_members(members, roots), "open-keys")
+        links = materialize(_links(_open_pairs(members, sets, similarity, every), sets, similarity), "links")
         if not links.isEmpty():
             roots = component_roots(links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     return (sketches.join(roots.withColumnRenamed("node", "class"), "class", "left")
