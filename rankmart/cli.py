@@ -3,6 +3,7 @@
     python -m rankmart list
     python -m rankmart query longest_top3_streak --tables /data/charts --param start=2021-01-01
     python -m rankmart query rank_changes --tables /data/charts --out /out/rank_changes
+    python -m rankmart sql my_report.sql --tables /data/charts --param k=3
     python -m rankmart reports --tables /data/charts --out /out/reports
     python -m rankmart load --tables /data/charts --warehouse /wh [--stream --arrivals /in]
     python -m rankmart load --tables /data/charts --warehouse /wh --saved /saved-json
@@ -61,12 +62,14 @@ def main(argv: list[str] | None = None) -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the queries")
-    q = sub.add_parser("query", help="run one query")
-    q.add_argument("name")
-    q.add_argument("--tables", required=True, help="folder of <table>.parquet datasets")
-    q.add_argument("--param", action="append", help="name=value, repeatable")
-    q.add_argument("--out", help="write the result as Parquet here instead of showing it")
-    q.add_argument("--show", type=int, default=20)
+    for command, argument, text in (("query", "name", "run one query"),
+                                    ("sql", "file", "run the SQL statement in a file")):
+        q = sub.add_parser(command, help=text)
+        q.add_argument(argument)
+        q.add_argument("--tables", required=True, help="folder of <table>.parquet datasets")
+        q.add_argument("--param", action="append", help="name=value, repeatable")
+        q.add_argument("--out", help="write the result as Parquet here instead of showing it")
+        q.add_argument("--show", type=int, default=20)
     r = sub.add_parser("reports", help="write the five reports as CSV")
     r.add_argument("--tables", required=True)
     r.add_argument("--out", required=True)
@@ -86,8 +89,10 @@ def main(argv: list[str] | None = None) -> None:
             print(name)
         return
     spark = get_session()
-    if args.command == "query":
-        df = available_queries()[args.name](spark, args.tables, **_params(args.param))
+    if args.command in ("query", "sql"):
+        params = _params(args.param)
+        df = (available_queries()[args.name](spark, args.tables, **params) if args.command == "query"
+              else publishing.sql_file_report(spark, args.tables, args.file, params))
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:
