@@ -216,44 +216,24 @@ def chain_gaps(used: DataFrame, start: str = CHAIN_START, end: str = CHAIN_END)
 def chain_walk(used: DataFrame, start: str = CHAIN_START, end: str = CHAIN_END) -> DataFrame:
     """Publications reached per edition by following ``next_published_date`` from ``start``.
 
-    Pointer doubling: after round k the walk holds every document at most
-    2^k - 1 steps from the start, and the jump table maps each document to
-    the one 2^k steps ahead.  Both are materialised each round, so the plan
-    stays small and the number of rounds grows with the logarithm of the
-    longest chain.
+    An edition has at most one used document a day, so its cursors fit one map, which is
+    walked in place.  A cursor back to a document already reached ends the walk.
     """
-    hi = F.lit(end).cast("date")
+    first = F.lit(start).cast("date")
     nxt = parse_date("next_published_date")
-    nodes = used.select("edition", "published_date")
-    edges = (used.where((F.col("next_published_date") != "") & (nxt <= hi))
-             .select("edition", F.col("published_date").alias("src"), nxt.alias("dst")))
-    jump = (edges.join(nodes.withColumnRenamed("published_date", "dst"), ["edition", "dst"])
-            .select("edition", "src", "dst"))
-    jump = materialize(jump, "chain-jump")
-    walk = (nodes.where(F.col("published_date") == F.lit(start).cast("date"))
-            .select("edition", "published_date", F.lit(0).alias("step")))
-    walk = materialize(walk, "chain-walk")
-    size = walk.count()
-    span = 1
-    while True:
-        ahead = (walk.join(jump.withColumnRenamed("src", "published_date"),
-                           ["edition", "published_date"])
-                 .select("edition", F.col("dst").alias("published_date"),
-                         (F.col("step") + span).alias("step")))
-        # A cursor cycle could reach one document twice; keep its first step.
-        fresh = (ahead.join(walk.select("edition", "published_date"),
-                            ["edition", "published_date"], "left_anti")
-                 .groupBy("edition", "published_date").agg(F.min("step").alias("step")))
-        grown = materialize(walk.unionByName(fresh), "chain-walk")
-        grown_size = grown.count()
-        if grown_size == size:
-            break
-        walk, size = grown, grown_size
-        onward = jump.select("edition", F.col("src").alias("dst"), F.col("dst").alias("_far"))
-        jump = materialize(jump.join(onward, ["edition", "dst"])
-                           .select("edition", "src", F.col("_far").alias("dst")), "chain-jump")
-        span *= 2
-    return walk.select("edition", "published_date", F.col("step").cast("int").alias("step"))
+    cursor = F.when((F.col("next_published_date") != "") & (nxt <= F.lit(end).cast("date")), nxt)
+    editions = (used.where(F.col("published_date").isNotNull()).groupBy("edition")
+                .agg(F.map_from_entries(F.collect_list(F.struct("published_date", cursor.alias("next")))).alias("onward"))
+                .where(F.map_contains_key("onward", first)))
+
+    def follow(walk: Column, _: Column) -> Column:
+        ahead = F.element_at("onward", F.element_at(walk, -1))
+        reached = ahead.isNotNull() & F.array_contains(F.map_keys("onward"), ahead) & ~F.array_contains(walk, ahead)
+        return F.when(reached, F.concat(walk, F.array(ahead))).otherwise(walk)
+
+    walk = F.aggregate(F.map_keys("onward"), F.array(first), follow)
+    return editions.select("edition", F.posexplode(walk).alias("step", "published_date")).select(
+        "edition", "published_date", "step")
 
 
 def attempt_summary(d: Documents) -> DataFrame:

@@ -29,18 +29,25 @@ ENTRY_KEY = ["list_id", "published_date", "book_sk"]
 
 
 def turnover(placements: DataFrame) -> DataFrame:
+    """Books, newcomers and leavers of every publication but a list's first.
+
+    Publications are numbered per list, so a book stayed when its own previous (or next)
+    entry carries the neighbouring number.  An entry without a book never counts as staying.
+    """
     entries = placements.select(*ENTRY_KEY).distinct()
-    prev = previous_publication(entries)
-    carried = carry_to_next_publication(entries, prev)
-    both = (entries.withColumn("_now", F.lit(True))
-            .join(carried.withColumn("_before", F.lit(True)), ENTRY_KEY, "full"))
-    now, before = F.col("_now").isNotNull(), F.col("_before").isNotNull()
-    counts = both.groupBy("list_id", "published_date").agg(
-        F.count_if(now).alias("books"),
-        F.count_if(now & ~before).alias("new_books"),
-        F.count_if(before & ~now).alias("dropped_books"))
-    return (counts.join(prev.where(F.col("previous_date").isNotNull()),
-                        ["list_id", "published_date"])
+    number = F.col("publication_number")
+    own = Window.partitionBy("list_id", "book_sk").orderBy("publication_number")
+    known = F.col("book_sk").isNotNull()
+    counts = (entries.join(number_dates(placements, partition_cols=["list_id"]), ["list_id", "published_date"])
+              .withColumn("_stayed", known & F.lag(number).over(own).eqNullSafe(number - 1))
+              .withColumn("_stays", known & F.lead(number).over(own).eqNullSafe(number + 1))
+              .groupBy("list_id", "published_date")
+              .agg(F.count("*").alias("books"), F.count_if(~F.col("_stayed")).alias("new_books"),
+                   F.count_if(~F.col("_stays")).alias("_leaving")))
+    by_date = Window.partitionBy("list_id").orderBy("published_date")
+    return (counts.withColumn("previous_date", F.lag("published_date").over(by_date))
+            .withColumn("dropped_books", F.lag("_leaving").over(by_date))
+            .where(F.col("previous_date").isNotNull())
             .select("list_id", "published_date", "previous_date", "books", "new_books",
                     "dropped_books"))
 
@@ -56,8 +63,8 @@ def rank_moves(placements: DataFrame) -> DataFrame:
 
 
 def last_week_mismatches(placements: DataFrame) -> DataFrame:
-    rows = placements.distinct()
-    prev = previous_publication(rows)
+    rows = placements.select(*ENTRY_KEY, "rank", "rank_last_week").distinct()
+    prev = previous_publication(placements)
     carried = carry_to_next_publication(rows.select(*ENTRY_KEY, "rank"), prev) \
         .withColumnRenamed("rank", "_prev_rank")
     not_first = prev.where(F.col("previous_date").isNotNull()).select("list_id", "published_date")

@@ -145,7 +145,7 @@ def test_csv_quoting(spark):
     values = ["a,b", 'q"t', "", None, "None"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "n int, v string")
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "report")
-    write_csv(df, out)
+    write_csv(df, out, single_file=True)
     part = [f for f in os.listdir(out) if f.startswith("part-")][0]
     with open(os.path.join(out, part), encoding="utf-8") as fh:
         lines = fh.read().splitlines()
