@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from rankmart.llm.blocks import TextBlock, mix, text_blocks
 from rankmart.llm.suffix_runs import LoserTree, front_code
-from rankmart.operators.materialize import materialize
+from rankmart.operators.materialize import materialize, with_places
 
 LENGTH = 100
 ANCHOR = 28
@@ -191,7 +191,7 @@ def _join_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, the text's size, what was removed, and the text that is left (as bytes)."""
-    docs = docs.select("doc_id", "text").withColumn("place", F.monotonically_increasing_id())
+    docs = with_places(docs.select("doc_id", "text"))
     found = docs.select("place", "text").mapInArrow(_find_anchors, "anchor long, place long, at int")
     repeated = (found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
                 .groupBy("place").agg(F.sort_array(F.collect_list("at")).alias("wanted")))

@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 
 from rankmart.llm.blocks import WHITE_SPACE, mix, text_blocks, windows
 from rankmart.llm.components import component_roots
-from rankmart.operators.materialize import materialize
+from rankmart.operators.materialize import materialize, with_places
 
 _U = np.uint64
 SHORT_WORDS = 8  # 64-bit words of the short sketch
@@ -260,11 +260,13 @@ def _open_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, eve
 
 
 def similar_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """(place, doc_id, n_grams, component): equal component numbers mean reachable by links.
+    """(place, doc_id, n_grams, component): equal component numbers mean reachable by links."""
+    return similar_placed_texts(with_places(docs.select("doc_id", "text")), similarity)
 
-    ``place`` is the row's place in ``docs`` (``monotonically_increasing_id``).
-    """
-    docs = docs.select("doc_id", "text").withColumn("place", F.monotonically_increasing_id())
+
+def similar_placed_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The same for rows that ``with_places`` has stored, by their places."""
+    docs = docs.select("doc_id", "text", "place")
     sketches = materialize(set_classes(docs, similarity), "set-classes")
     keys = class_keys(docs, similarity)
     own = Window.partitionBy("key")

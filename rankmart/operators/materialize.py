@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankmart.session import scratch_path
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", compression: str | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Later steps then read the stored rows instead of recomputing them, and a
@@ -20,5 +21,14 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_places(df: DataFrame) -> DataFrame:
+    """The rows with a number of their own in ``place``, stored.
+
+    Spark numbers rows by how it cuts the files, which depends on the cores present when a
+    scan begins.  Steps that meet again by place must therefore read stored numbers.
+    """
+    return materialize(df.withColumn("place", F.monotonically_increasing_id()), "placed-rows", "zstd")

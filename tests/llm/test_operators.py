@@ -10,6 +10,7 @@ import tempfile
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from rankmart.llm import license_scan, page_text, personal_data, web_archive, word_scores
 from rankmart.llm.decontamination import SearchOptions, contamination, find_passages
 from rankmart.llm.piece_encoding import Pieces, decode_documents, encode_documents
@@ -160,3 +161,17 @@ def test_repeated_passages(docs, empty):
         expected.append((doc_id, len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest()))
     assert got == _sorted(expected)
     assert remove_repeats(empty).count() == 0
+
+
+def test_rows_keep_their_places_when_files_are_cut_anew(spark, docs):
+    ids, expected = docs.selectExpr("doc_id", "text"), _sorted(remove_repeats(docs).collect())
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        removed = remove_repeats(docs)
+        kept = corpus_pipeline.near_duplicates(spark, ids, "")
+        spark.conf.set(setting, "500b")
+        assert _sorted(removed.collect()) == expected
+        assert {(r.doc_id, len(r.text)) for r in kept.collect() if r.text and r.text.startswith(LONG[:900])} == {(1, len(LONG)), (None, 900)}
+    finally:
+        spark.conf.set(setting, before)
