@@ -77,6 +77,11 @@ def detect(text: str) -> list[Span]:
 # Cyrillic and Greek letters that look like Latin ones, in alphabetical order of the Latin letter.
 _LOOK_ALIKE = {"а": "a", "с": "c", "ԁ": "d", "е": "e", "һ": "h", "і": "i", "ј": "j", "ӏ": "l", "о": "o",
                "ο": "o", "р": "p", "ѕ": "s", "ν": "v", "х": "x", "у": "y", "․": ".", "＠": "@", "﹫": "@"}
+# Capitals, Cyrillic and then Greek.
+_LOOK_ALIKE |= dict(zip("\u0410\u0412\u0421\u0415\u050c\u041d\u0406\u04c0\u0408\u041a\u041c\u041e\u0420\u051a\u0405\u0422\u051c\u0425\u0423\u04ae",
+                        "ABCEGHIIJKMOPQSTWXYY", strict=True))
+_LOOK_ALIKE |= dict(zip("\u0391\u0392\u0395\u0397\u0399\u039a\u039c\u039d\u039f\u03a1\u03a4\u03a7\u03a5\u0396",
+                        "ABEHIKMNOPTXYZ", strict=True))
 # Full-width forms of the printable ASCII characters.
 _LOOK_ALIKE |= {chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)}
 _DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
@@ -91,7 +96,8 @@ _GLYPHS = re.compile("[" + re.escape("".join(_LOOK_ALIKE)) + "]")
 _SPELLED = re.compile(rf"(?i)\b(?:{_DIGIT})(?:[ -](?:{_DIGIT}|[0-9]))+\b")
 _SPELLED_ONE = re.compile(rf"(?i)(?:{_DIGIT})[ -]?|[ -]")
 _MARKED = re.compile(rf"(?i){_AT}|{_DOT}")
-_PLAIN_AT = re.compile(rf"(?i)(?<![A-Za-z0-9_%+.-])({_NAME})( at )(?={_NAME} dot {_NAME})")
+# A plain " at " counts only before a domain with a disguised dot.
+_PLAIN_AT = re.compile(rf"(?i)(?<=[A-Za-z0-9_%+-]) at (?={_NAME}(?:\.{_NAME})*(?: dot |{_DOT}){_NAME})")
 _PLAIN_DOT = re.compile(rf"(?i)(?<=[A-Za-z0-9])( dot )(?={_NAME})")
 # A plain " dot " counts only in an address: after an "@" part, or before one.
 _BEFORE_DOT = re.compile(r"@[A-Za-z0-9-]+(?:(?:\.| dot )[A-Za-z0-9-]+)*$")
@@ -155,8 +161,8 @@ def _digits(text: str) -> Iterator[tuple[int, int, str]]:
 STEPS: tuple[Callable[[str], Iterator[tuple[int, int, str]]], ...] = (
     lambda t: ((m.start(), m.end(), _LOOK_ALIKE[m[0]]) for m in _GLYPHS.finditer(t)),
     _digits,
+    lambda t: ((m.start(), m.end(), "@") for m in _PLAIN_AT.finditer(t)),
     lambda t: ((m.start(), m.end(), "@" if "at" in m[0].lower() else ".") for m in _MARKED.finditer(t)),
-    lambda t: ((m.start(2), m.end(2), "@") for m in _PLAIN_AT.finditer(t)),
     lambda t: ((m.start(1), m.end(1), ".") for m in _PLAIN_DOT.finditer(t)
                if _BEFORE_DOT.search(t, max(0, m.start() - 64), m.start()) or _AFTER_DOT.match(t, m.end())),
 )

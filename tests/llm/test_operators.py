@@ -175,3 +175,15 @@ def test_rows_keep_their_places_when_files_are_cut_anew(spark, docs):
         assert {(r.doc_id, len(r.text)) for r in kept.collect() if r.text and r.text.startswith(LONG[:900])} == {(1, len(LONG)), (None, 900)}
     finally:
         spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize(("text", "spans"), [  # made-up addresses
+    ("ask john.doe at example dot com now", [(4, 31)]), ("ask jane at mail.example dot com now", [(4, 32)]),
+    ("ask j.doe at mail.example dot co dot uk now", [(4, 39)]), ("ask jane at example [dot] com now", [(4, 29)]),
+    ("ask АnnΕ@example.com now", [(4, 20)]), ("ask ВОВ@example.com", [(4, 19)]),
+    ("we met at the dot", []), ("see you at example.com", [])])
+def test_dotted_and_capital_disguises_keep_their_offsets(text, spans):
+    plain = personal_data.detect(text)
+    hidden = personal_data.disguised(text, plain)
+    assert [(a, b) for a, b, _ in hidden] == spans
+    assert not spans or personal_data.masked(text, plain + hidden).startswith("ask <email>")
