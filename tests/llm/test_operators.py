@@ -14,7 +14,7 @@ import corpus_pipeline
 from rankmart.llm import license_scan, page_text, personal_data, web_archive, word_scores
 from rankmart.llm.decontamination import SearchOptions, contamination, find_passages
 from rankmart.llm.piece_encoding import Pieces, decode_documents, encode_documents
-from rankmart.llm.quality_rules import clean_documents, keep_clean
+from rankmart.llm.quality_rules import SENTENCE_MARKS, clean_documents, keep_clean
 from rankmart.llm.repeated_passages import remove_repeats
 from rankmart.llm.similar_texts import Similarity, similar_texts
 
@@ -187,3 +187,17 @@ def test_dotted_and_capital_disguises_keep_their_offsets(text, spans):
     hidden = personal_data.disguised(text, plain)
     assert [(a, b) for a, b, _ in hidden] == spans
     assert not spans or personal_data.masked(text, plain + hidden).startswith("ask <email>")
+
+
+def test_marks_of_all_scripts_and_texts_without_marks(spark):
+    texts = [  # made up: Hindi, Urdu and Amharic sentences, verse, and prose with one menu-like line
+        "यह एक साफ वाक्य है जिसमें शब्द सब काफी हैं।",
+        "یہ ایک صاف جملہ ہے جس میں لفظ 7 کافی ہیں۔",
+        "ይህ ንጹህ ዓረፍተ ነገር ነው ቃል 7 በቂ ቃላት አሉት።",
+        "the river runs below the hill and carries every leaf away\nno bell is heard the mill is still and evening ends the day",
+        "This sentence is long enough, and it has its marks, so that it stays in the text for good, as it should do here. "
+        "A second one follows it, with as many words as the first, to make the whole text long enough for the last line.\n"
+        "home products services about contact jobs press legal"]
+    rows = clean_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(SENTENCE_MARKS.search(text.encode()) for text in texts[:3]) and not SENTENCE_MARKS.search(texts[3].encode())
+    assert [(r.kept, r.n_failed_lines) for r in sorted(rows, key=lambda r: r.doc_id)] == [(True, 0)] * 4 + [(True, 1)]
