@@ -1,7 +1,7 @@
 """Licence signatures: what the scanner looks for, as ordered rules.
 
 ``LICENSES`` lists, for each licence, a label, a keyword that every mention of it
-contains in lower case, and a pattern for its name.  ``PHRASES`` lists telling
+contains (in lower case, any white space as one blank), and a pattern for its name.  ``PHRASES`` lists telling
 sentences of licence texts and file headers.  ``signature_rules`` turns both into
 rules; a higher level wins over a lower one where detections cover each other.
 """
@@ -103,7 +103,7 @@ mit; hereby granted; Permission is hereby granted, free of charge, to any person
 mit; substantial portions; The above copyright notice and this permission notice shall be included in all copies or substantial portions
 isc; with or without fee; Permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee
 bsd; redistribution and use; Redistribution and use in source and binary forms, with or without modification, are permitted
-bsd-3-clause; endorse or promote; Neither the name of .{1,120}? may be used to endorse or promote products
+bsd-3-clause; endorse or promote; Neither the name of [\s\S]{1,120}? may be used to endorse or promote products
 bsd-4-clause; advertising materials; All advertising materials mentioning features or use of this software
 apache-2.0; apache.org/licenses; apache\.org/licenses/LICENSE-2\.0
 apache-2.0; compliance with the license; you may not use this file except in compliance with the License

@@ -23,6 +23,9 @@ from rankmart.llm.license_rules import GRANT, MENTION, NAME, TAG, TEXT, Rule, si
 WORD_CHAR = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+# White space other than a single blank; keywords are looked up in texts that have none of it.
+WRAPPED = r"[\t\n\x0B\f\r]\s*| \s+"
+
 # Every pattern needs one of these (lower case), so other texts skip the rules altogether.
 GATE = ("licen", "permission", "redistribut", "public domain", "public-domain", "creativecommons",
         "creative commons", "free software", "rights reserved", "confidential", "cc0", "cc by", "cc-by",
@@ -103,7 +106,7 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     gate = reduce(Column.__or__, (F.contains(lowered, F.lit(word)) for word in GATE))
     none = F.expr("cast(array() as array<struct<start:int,end:int,level:int,label:string>>)")
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("lowered", F.lower("text"))
+            .withColumn("lowered", F.regexp_replace(F.lower("text"), WRAPPED, " "))
             .withColumn("found", F.when(gate, detections(text, lowered, rules or signature_rules())).otherwise(none))
             .withColumn("mentions", F.when(F.contains(lowered, F.lit("license")), detections(text, lowered, MENTIONS))
                         .otherwise(none))

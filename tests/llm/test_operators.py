@@ -201,3 +201,11 @@ def test_marks_of_all_scripts_and_texts_without_marks(spark):
     rows = clean_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert all(SENTENCE_MARKS.search(text.encode()) for text in texts[:3]) and not SENTENCE_MARKS.search(texts[3].encode())
     assert [(r.kept, r.n_failed_lines) for r in sorted(rows, key=lambda r: r.doc_id)] == [(True, 0)] * 4 + [(True, 1)]
+
+
+def test_hard_wrapped_licence_texts(spark):
+    texts = ["Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse\n   or promote products.",
+             "Permission is hereby\n  granted, free of charge, to any person obtaining a copy", "It was placed into the public\ndomain."]
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [(d.label, r.text[d.start:d.start + 7]) for d in r.licenses] for r in rows} == {
+        0: [("bsd-3-clause", "Neither")], 1: [("mit", "Permiss")], 2: [("public-domain", "placed ")]}
