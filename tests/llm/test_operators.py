@@ -209,3 +209,10 @@ def test_hard_wrapped_licence_texts(spark):
     rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: [(d.label, r.text[d.start:d.start + 7]) for d in r.licenses] for r in rows} == {
         0: [("bsd-3-clause", "Neither")], 1: [("mit", "Permiss")], 2: [("public-domain", "placed ")]}
+
+
+def test_short_blocks_that_every_page_repeats_are_removed(spark):
+    menu = "".join(f"<div>{entry}</div>" for entry in ("Home", "World news", "Sports", "Arts and music", "Weather", "Contact us"))
+    rows = [(i, "http://a.example/", f"{menu}<p>Story {i} stands on page {i} alone.</p><p>It has {i} parts.</p>") for i in range(4)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i} stands on page {i} alone.\nIt has {i} parts." for i in range(4)}
