@@ -6,7 +6,11 @@ so sorting the suffixes that begin at anchors is enough:
 
 1. Find the anchors of all texts, and those whose short string occurs more than once.
 2. Every task sorts the suffixes at its repeated anchors and front-codes them; runs are
-   exchanged by anchor, so suffixes that may be equal meet.
+   exchanged by anchor, so suffixes that may be equal meet.  Of suffixes with equal
+   surroundings a task sends only the earliest: all passages around the others repeat it.
+   At very common anchors suffixes meet by more of their bytes.  A passage reaches either
+   ``MORE`` bytes from the anchor's start or far enough before it, so each suffix goes to
+   one bucket by the bytes that follow and to one by those before.
 3. A loser tree merges the runs and tells how long a prefix neighbours share.  With the
    bytes before each anchor this decides, for every passage around an anchor, whether an
    equal one starts earlier.
@@ -36,6 +40,8 @@ ANCHOR = 28
 BEFORE = LENGTH - ANCHOR  # a passage starts at most so far before its anchor
 RUN_SUFFIXES = 100_000
 BUCKET_SUFFIXES = 100_000
+COMMON = 20_000  # suffixes at one anchor above which they meet by more bytes
+MORE = 64
 SHARED_BYTES = 32 << 20
 _U = np.uint64
 
@@ -81,12 +87,73 @@ RUN_SCHEMA = ("bucket long, shared binary, rest binary, before binary, n_before
               "doc_id array<long>, place array<long>, at array<int>")
 
 
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    """A hash of each row of a byte matrix."""
+    padded = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
+    padded[:, :rows.shape[1]] = rows
+    total = np.zeros(len(rows), _U)
+    for column in padded.view(_U).T:
+        total = mix(total * _U(0x2545F4914F6CDD1D) + column + _U(1))
+    return total
+
+
+def _repeated_surroundings(around: np.ndarray, n_before: np.ndarray, n_after: np.ndarray, doc_id: np.ndarray,
+                           place: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which suffixes have the same bytes around their anchor as an earlier one."""
+    alike = mix(_row_hashes(around) + (n_before * 256 + n_after).astype(_U))
+    order = np.lexsort((at, place, doc_id, alike))
+    repeated = np.zeros(len(at), bool)
+    repeated[order[1:]] = alike[order[1:]] == alike[order[:-1]]
+    return repeated
+
+
+def _known_ranges(n_buckets: int, n_before: np.ndarray, n_after: np.ndarray, place: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """A row without a run: covered ranges that need no comparison, as (place, at, n_after)."""
+    order = np.lexsort((at - n_before, place))
+    place, first, last = place[order], (at - n_before)[order], (at + n_after)[order]
+    text = np.cumsum(np.append(0, place[1:] != place[:-1])) << 32
+    begin = np.flatnonzero(np.append(True, (text + first)[1:] > np.maximum.accumulate(text + last)[:-1]))
+    size = np.maximum.reduceat(last, begin) - first[begin]
+    bucket = 2 * int(mix(place[:1].astype(_U))[0] % _U(n_buckets))
+    none = pa.array([None], pa.binary())
+    lists = [pa.array([c], pa.list_(t)) for c, t in (
+        ([], pa.int32()), (size, pa.int32()), ([], pa.int64()), (place[begin], pa.int64()), (first[begin], pa.int32()))]
+    return pa.RecordBatch.from_arrays([pa.array([bucket]), none, none, none, *lists], names=[c.split()[0] for c in RUN_SCHEMA.split(", ")])
+
+
+def _buckets(around: np.ndarray, anchor: np.ndarray, common: np.ndarray, n_before: np.ndarray, n_after: np.ndarray,
+             n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes and their buckets, so that suffixes with an equal passage share one.
+
+    Buckets by preceding bytes have odd numbers, as no bucket may hold a suffix twice.
+    """
+    back = LENGTH - MORE + 1
+    plain, following, preceding = (np.flatnonzero(m) for m in (~common, common & (n_after >= MORE), common & (n_before >= back)))
+    keys = (anchor[plain], _row_hashes(around[following, BEFORE:BEFORE + MORE]),
+            _row_hashes(around[preceding, BEFORE - back:BEFORE + ANCHOR]))
+    bucket = 2 * (mix(np.concatenate(keys)) % _U(n_buckets)).astype(np.int64)
+    bucket[len(plain) + len(following):] += 1
+    return np.concatenate((plain, following, preceding)), bucket
+
+
 def _cut_runs(n_buckets: int):
-    """Cut the suffixes at the wanted anchors out of each text; emit sorted runs per bucket."""
+    """Cut the suffixes at the wanted anchors out of each text; emit sorted runs per bucket.
+
+    A wanted position of a very common anchor is given as its complement, a negative number.
+    """
 
     def flush(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        around, anchor, *rest = (np.concatenate(c) for c in zip(*parts, strict=True))
-        bucket = (mix(anchor) % _U(n_buckets)).astype(np.int64)
+        around, anchor, common, *rest = (np.concatenate(c) for c in zip(*parts, strict=True))
+        repeated = _repeated_surroundings(around, *rest)
+        n_before, n_after, _, place, at = rest
+        known = repeated & (n_before + n_after >= LENGTH)
+        if known.any():
+            yield _known_ranges(n_buckets, *(c[known] for c in (n_before, n_after, place, at)))
+        around, anchor, common, *rest = (c[~repeated] for c in (around, anchor, common, *rest))
+        which, bucket = _buckets(around, anchor, common, *rest[:2], n_buckets)
+        if not len(which):
+            return
+        around, *rest = (c[which] for c in (around, *rest))
         after = np.ascontiguousarray(around[:, BEFORE:])
         # Sorting by anchor first keeps suffixes that can be equal side by side.
         order = np.lexsort((after.view(f"S{LENGTH}").ravel(), bucket))
@@ -108,13 +175,17 @@ def _cut_runs(n_buckets: int):
             counts = np.diff(wanted.offsets.to_numpy())
             text = np.repeat(np.arange(len(block)), counts)
             at = wanted.flatten().to_numpy().astype(np.int64)
+            common = at < 0
+            at = np.where(common, ~at, at)
             here = block.offsets[text] + at
             padded = np.concatenate((np.zeros(BEFORE, np.uint8), block.data, np.zeros(LENGTH, np.uint8)))
             around = np.lib.stride_tricks.sliding_window_view(padded, BEFORE + LENGTH)[here].copy()
             n_before, n_after = np.minimum(at, BEFORE), np.minimum(block.offsets[text + 1] - here, LENGTH)
             around[:, BEFORE:][np.arange(LENGTH) >= n_after[:, None]] = 0
+            around[:, :BEFORE][np.arange(BEFORE) < BEFORE - n_before[:, None]] = 0
             doc_ids = block.rows.column("doc_id").cast(pa.int64()).fill_null(-(1 << 63)).to_numpy()
-            parts.append((around, block.hashes(here, here + ANCHOR, lower=False), n_before, n_after, doc_ids[text], block.rows.column("place").to_numpy()[text], at))
+            parts.append((around, block.hashes(here, here + ANCHOR, lower=False), common, n_before, n_after, doc_ids[text],
+                          block.rows.column("place").to_numpy()[text], at))
             held += len(at)
             if held >= RUN_SUFFIXES:
                 yield from flush(parts)
@@ -156,6 +227,12 @@ def covered_around(before: np.ndarray, n_before: np.ndarray, n_after: np.ndarray
 def _merge_bucket(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge one bucket's runs and report the covered ranges around its anchors."""
     table = pa.Table.from_batches(list(rows))
+    known = table.filter(table["shared"].is_null())
+    place, first, size = (known[c].combine_chunks().flatten().to_numpy() for c in ("place", "at", "n_after"))
+    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(first), pa.array(first + size)], names=["place", "first", "last"])
+    table = table.filter(table["shared"].is_valid())
+    if not table.num_rows:
+        return
     runs = list(zip(table["shared"].to_pylist(), table["rest"].to_pylist(), strict=True))
     run, common = LoserTree(runs, LENGTH).merge()
     order = np.empty(len(run), np.int64)
@@ -189,12 +266,12 @@ def _join_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["place", "covered"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """doc_id, the text's size, what was removed, and the text that is left (as bytes)."""
     docs = with_places(docs.select("doc_id", "text"))
     found = docs.select("place", "text").mapInArrow(_find_anchors, "anchor long, place long, at int")
     repeated = (found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-                .groupBy("place").agg(F.sort_array(F.collect_list("at")).alias("wanted")))
+                .groupBy("place").agg(F.collect_list(F.when(F.col("n") > common, F.bitwise_not("at")).otherwise(F.col("at"))).alias("wanted")))
     repeated = materialize(repeated, "repeated-anchors")
     total = repeated.agg(F.sum(F.size("wanted"))).first()[0] or 0
     runs = docs.join(repeated, "place").mapInArrow(_cut_runs(-(-total // BUCKET_SUFFIXES) or 1), RUN_SCHEMA)

@@ -15,7 +15,7 @@ from rankmart.llm import license_scan, page_text, personal_data, web_archive, wo
 from rankmart.llm.decontamination import SearchOptions, contamination, find_passages
 from rankmart.llm.piece_encoding import Pieces, decode_documents, encode_documents
 from rankmart.llm.quality_rules import SENTENCE_MARKS, clean_documents, keep_clean
-from rankmart.llm.repeated_passages import remove_repeats
+from rankmart.llm.repeated_passages import _cut_runs, remove_repeats
 from rankmart.llm.similar_texts import Similarity, similar_texts
 
 LONG = " ".join(f"word{i * i % 97} and{i}" for i in range(150)) + "."
@@ -160,6 +160,7 @@ def test_repeated_passages(docs, empty):
         kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
         expected.append((doc_id, len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest()))
     assert got == _sorted(expected)
+    assert _sorted(tuple(r)[:5] for r in remove_repeats(docs, common=1).collect()) == got
     assert remove_repeats(empty).count() == 0
 
 
@@ -216,3 +217,10 @@ def test_short_blocks_that_every_page_repeats_are_removed(spark):
     rows = [(i, "http://a.example/", f"{menu}<p>Story {i} stands on page {i} alone.</p><p>It has {i} parts.</p>") for i in range(4)]
     got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: f"Story {i} stands on page {i} alone.\nIt has {i} parts." for i in range(4)}
+
+
+def test_few_suffixes_of_a_very_common_passage_are_exchanged():
+    texts = [LONG[:400]] * 500
+    rows = pa.table({"doc_id": range(500), "text": texts, "place": range(500), "wanted": pa.array([[100, 200]] * 500, pa.list_(pa.int32()))})
+    runs = pa.Table.from_batches(_cut_runs(1)(iter(rows.to_batches())))
+    assert sum(len(r["at"]) for r in runs.to_pylist() if r["shared"] is not None) == 2
