@@ -35,6 +35,8 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every partition has a store of its own; reserving space ahead in each takes far more disk than the state.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 Digest = Callable[[Column], Column]
 
