@@ -121,8 +121,7 @@ def mark_copies(docs: DataFrame, index: DataFrame, digest: Digest = text_digest)
     rows = _digests(docs, digest)
     # Whole texts are compared within each task first, so a text copied a million times moves once per task.
     differing = materialize(
-        _look_up(rows.select("digest", "plain", "copy"), repeated, total).where("copies > 1")
-        .groupBy("digest").agg(F.min("plain").alias("least"), F.max("plain").alias("greatest"))
+        rows.groupBy("digest").agg(F.min("plain").alias("least"), F.max("plain").alias("greatest"))
         .where("least != greatest").select("digest"), "shared-digests")
     if differing.isEmpty():
         marked = _look_up(rows.drop("plain"), repeated, total)

@@ -133,7 +133,8 @@ def audit_sources(docs: DataFrame, options: AuditOptions = AuditOptions()) -> tu
     ``pairs`` holds both directions; ``terms`` those used more than in the whole language.
     """
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counted = (collapse_copies(docs).mapInArrow(_count_terms, COUNT_SCHEMA)
+    # Dealt by term once: counts per source, and then the term's sources, need no further exchange.
+    counted = (collapse_copies(docs).mapInArrow(_count_terms, COUNT_SCHEMA).repartition("lang", "term")
                .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     kept = materialize(
         counted.groupBy("lang", "term")
