@@ -8,10 +8,11 @@ out its emptiest, least telling ones: both keep the fullest word on which they a
 
 1. Texts with equal sets form a class; each class emits its sketch words as keys.
 2. Classes that share a key are compared with the key's smallest class, on their full sets.
-3. Keys that still join several components are looked at again: a short sketch, in which
-   every n-gram flips one bit, differs in no more bits than the sets in n-grams and rules out
-   most pairs, and few enough of the rest are checked to connect what can be connected.
-   A last pass checks every pair that is still open, so no link between components is lost.
+3. Keys that still join several components are looked at again.  A short sketch, in which every
+   n-gram flips one bit, differs in no more bits than the sets in n-grams.  Components that it
+   does not keep apart form a family.  All sets of a family meet in one task, or in several when
+   it is large, and only links that join two components leave it, so that many texts just below
+   the limit cost time there but make no rows.
 
 Texts without words have no set and no links.  Equal rows are members of one class.  A
 null id takes part, but a component is named after its smallest id that is not null.
@@ -19,7 +20,7 @@ null id takes part, but a component is named after its smallest id that is not n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -36,6 +37,7 @@ from rankmart.operators.materialize import materialize, with_places
 _U = np.uint64
 SHORT_WORDS = 8  # 64-bit words of the short sketch
 SHARED_BYTES = 64 << 20
+TILE_GRAMS = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -193,28 +195,52 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
             .where(100 * common >= similarity.percent * union).select("a", "b"))
 
 
-def _bridges(classes: np.ndarray, sizes: np.ndarray, short: np.ndarray, groups: np.ndarray,
-             similarity: Similarity, every: bool) -> Iterator[tuple[int, int]]:
-    """Pairs under one key that may be linked and lie in different components.
+def _possible_partners(i: int, sizes: np.ndarray, short: np.ndarray, groups: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """The sets after the i-th, of other components, that sizes and short sketches allow to be linked to it."""
+    rest = np.flatnonzero(groups[i + 1:] != groups[i]) + i + 1
+    differing = np.bitwise_count((short[rest] ^ short[i]).view(_U)).sum(1, dtype=np.int64)
+    at_least = np.maximum(differing, np.abs(sizes[rest] - sizes[i]))
+    return rest[at_least * (100 + similarity.percent) <= (100 - similarity.percent) * (sizes[rest] + sizes[i])]
 
-    Either every such pair, or only as many as connect the components they can connect.
-    """
+
+def _joining(partners: Callable[[int, np.ndarray], np.ndarray], groups: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of places that join components, one for each two that meet; ``partners`` names a place's candidates."""
     groups = np.unique(groups, return_inverse=True)[1]
-    scale = 100 + similarity.percent
-    for i in range(len(classes) - 1):
-        rest = np.flatnonzero(groups[i + 1:] != groups[i]) + i + 1
-        if not len(rest):
+    for i in range(len(groups) - 1):
+        found = partners(i, groups)
+        if len(found):
+            found = found[np.unique(groups[found], return_index=True)[1]]
+            yield from ((i, j) for j in found.tolist())
+            groups[np.isin(groups, groups[found])] = groups[i]
             if (groups == groups[0]).all():
                 return
-            continue
-        differing = np.bitwise_count((short[rest] ^ short[i]).view(_U)).sum(1, dtype=np.int64)
-        rest = rest[differing * scale <= (100 - similarity.percent) * (sizes[rest] + sizes[i])]
-        if not every:
-            rest = rest[np.unique(groups[rest], return_index=True)[1]]
-        for j in rest.tolist():
-            yield int(classes[i]), int(classes[j])
-        if not every and len(rest):
-            groups[np.isin(groups, groups[rest])] = groups[i]
+
+
+def possible_links(sizes: np.ndarray, short: np.ndarray, groups: np.ndarray, similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Pairs that may be linked, as few as join the components that all such pairs join."""
+    return _joining(lambda i, now: _possible_partners(i, sizes, short, now, similarity), groups)
+
+
+def exact_links(grams: np.ndarray, sizes: np.ndarray, short: np.ndarray, groups: np.ndarray,
+                similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Linked pairs, judged on the full sets (``grams``, one after the other), as few as join their components."""
+    numbers = np.unique(grams, return_inverse=True)[1]
+    own = np.zeros(len(grams), bool)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+
+    def partners(i: int, now: np.ndarray) -> np.ndarray:
+        rest = _possible_partners(i, sizes, short, now, similarity)
+        if not len(rest):
+            return rest
+        first, last = rest[0], rest[-1]
+        own[numbers[starts[i]:ends[i]]] = True
+        common = np.add.reduceat(own[numbers[starts[first]:ends[last]]], starts[first:last + 1] - starts[first], dtype=np.int64)
+        own[numbers[starts[i]:ends[i]]] = False
+        common = common[rest - first]
+        return rest[100 * common >= similarity.percent * (sizes[i] + sizes[rest] - common)]
+
+    return _joining(partners, groups)
 
 
 def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -226,45 +252,81 @@ def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
             .where("low != high").select("key", "class", "group"))
 
 
-def _open_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, every: bool) -> DataFrame:
-    """Pairs of different groups left to check under the same key."""
-    rows = members.join(sets.select("class", F.size("grams").alias("n"), "short"), "class")
+def _within_keys(rows: DataFrame, links: Callable[[pa.Table], Iterator[tuple[int, int]]]) -> DataFrame:
+    """Links (a, b) of classes that ``links`` finds, as pairs of places, among the rows of each key."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held: list[pa.RecordBatch] = []
-
-        def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            keys, classes, groups, sizes = (table[c].to_numpy() for c in ("key", "class", "group", "n"))
-            short = table["short"].combine_chunks().flatten().to_numpy().reshape(-1, SHORT_WORDS)
-            begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            found: set[tuple[int, int]] = set()
-            for a, b in zip(begin, np.append(begin[1:], len(keys)), strict=True):
-                found.update(_bridges(classes[a:b], sizes[a:b], short[a:b], groups[a:b], similarity, every))
-            if found:
-                a, b = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
         for batch in batches:  # sorted by key; the last key of a batch may go on in the next one
             keys = batch.column("key").to_numpy()
             if not len(keys):
                 continue
             cut = int(np.searchsorted(keys, keys[-1]))
             if cut or (held and held[0].column("key")[0].as_py() != keys[0]):
-                yield from pairs(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
                 held = []
             held.append(batch.slice(cut))
         if held:
-            yield from pairs(pa.Table.from_batches(held))
+            yield pa.Table.from_batches(held)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_keys(batches):
+            keys, classes = table["key"].to_numpy(), table["class"].to_numpy()
+            begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            found = {(int(classes[a + i]), int(classes[a + j])) for a, b in zip(begin, np.append(begin[1:], len(keys)), strict=True)
+                     for i, j in links(table.slice(a, b - a))}
+            if found:
+                a, b = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return rows.repartition("key").sortWithinPartitions("key", "n", "class").mapInArrow(run, "a long, b long")
+
+
+def _sketched(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    short = table["short"].combine_chunks().flatten().to_numpy().reshape(-1, SHORT_WORDS)
+    return table["n"].to_numpy().astype(np.int64), short, table["group"].to_numpy()
+
+
+def _families(members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components (group, family) that sketches do not keep apart: links can only lie within a family."""
+    rows = members.join(sets.select("class", F.size("grams").alias("n"), "short"), "class")
+    bridges = _within_keys(rows, lambda table: possible_links(*_sketched(table), similarity))
+    names = roots.select(F.col("node").alias("a"), "root")
+    for side in "ab":  # from classes to their components
+        bridges = (bridges.join(names.withColumnRenamed("a", side), side, "left")
+                   .withColumn(side, F.coalesce("root", side)).drop("root"))
+    joined = component_roots(bridges.distinct())
+    return joined.withColumnRenamed("node", "group").withColumnRenamed("root", "family").unionAll(
+        joined.select("root", "root").distinct())
+
+
+def _remaining_links(members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity, tile_grams: int) -> DataFrame:
+    """Links between components that share keys, judged on full sets inside the tasks.
+
+    Every set goes once to its family's task.  A family of more than ``tile_grams`` n-grams is
+    cut into tiles, and each task compares two of them.
+    """
+    families = materialize(_families(members, roots, sets, similarity), "families")
+    rows = materialize(members.select("class", "group").distinct().join(families, "group")
+                       .join(sets.select("class", F.size("grams").alias("n")), "class"), "family-members")
+    tiles = rows.groupBy("family").agg(F.ceil(F.sum("n") / tile_grams).cast("int").alias("tiles"))
+    tile = F.pmod(F.xxhash64("class"), F.col("tiles")).cast("int")
+    dealt = (rows.join(tiles, "family").withColumn("tile", tile)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+             .select(F.xxhash64("family", F.least("tile", "other"), F.greatest("tile", "other")).alias("key"), "class", "group", "n"))
+
+    def links(table: pa.Table) -> Iterator[tuple[int, int]]:
+        return exact_links(table["grams"].combine_chunks().flatten().to_numpy(), *_sketched(table), similarity)
 
-    return rows.repartition("key").sortWithinPartitions("key", "class").mapInArrow(run, "a long, b long")
+    return _within_keys(dealt.join(sets, "class"), links)
 
 
-def similar_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similar_texts(docs: DataFrame, similarity: Similarity = Similarity(), tile_grams: int = TILE_GRAMS) -> DataFrame:
     """(place, doc_id, n_grams, component): equal component numbers mean reachable by links."""
-    return similar_placed_texts(with_places(docs.select("doc_id", "text")), similarity)
+    return similar_placed_texts(with_places(docs.select("doc_id", "text")), similarity, tile_grams)
 
 
-def similar_placed_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similar_placed_texts(docs: DataFrame, similarity: Similarity = Similarity(), tile_grams: int = TILE_GRAMS) -> DataFrame:
     """The same for rows that ``with_places`` has stored, by their places."""
     docs = docs.select("doc_id", "text", "place")
     sketches = materialize(set_classes(docs, similarity), "set-classes")
@@ -276,12 +338,9 @@ def similar_placed_texts(docs: DataFrame, similarity: Similarity = Similarity())
     sets = _sets(docs, sketches, members.select("class").distinct(), similarity)
     pairs = members.where("class != least").select(F.col("least").alias("a"), F.col("class").alias("b"))
     roots = component_roots(_links(_possible(pairs, sets, similarity), sets, similarity))
-    for every in (False, True):
-        # Components only grow, so keys settled in one pass stay settled in the next.
-        members = materialize(_open_members(members, roots), "open-keys")
-        links = materialize(_links(_open_pairs(members, sets, similarity, every), sets, similarity), "links")
-        if not links.isEmpty():
-            roots = component_roots(links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    links = materialize(_remaining_links(materialize(_open_members(members, roots), "open-keys"), roots, sets, similarity, tile_grams), "links")
+    if not links.isEmpty():
+        roots = component_roots(links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     return (sketches.join(roots.withColumnRenamed("node", "class"), "class", "left")
             .select("place", "doc_id", "n_grams", F.coalesce("root", "class").alias("component")))
 
