@@ -295,7 +295,7 @@ def _families(members: DataFrame, roots: DataFrame, sets: DataFrame, similarity:
     for side in "ab":  # from classes to their components
         bridges = (bridges.join(names.withColumnRenamed("a", side), side, "left")
                    .withColumn(side, F.coalesce("root", side)).drop("root"))
-    joined = component_roots(bridges.distinct())
+    joined = component_roots(materialize(bridges.distinct(), "bridges"))
     return joined.withColumnRenamed("node", "group").withColumnRenamed("root", "family").unionAll(
         joined.select("root", "root").distinct())
 
@@ -337,7 +337,7 @@ def similar_placed_texts(docs: DataFrame, similarity: Similarity = Similarity(),
         .where("least != most").select("key", "class", "least").distinct(), "shared-keys")
     sets = _sets(docs, sketches, members.select("class").distinct(), similarity)
     pairs = members.where("class != least").select(F.col("least").alias("a"), F.col("class").alias("b"))
-    roots = component_roots(_links(_possible(pairs, sets, similarity), sets, similarity))
+    roots = component_roots(materialize(_links(_possible(pairs, sets, similarity), sets, similarity), "first-links"))
     links = materialize(_remaining_links(materialize(_open_members(members, roots), "open-keys"), roots, sets, similarity, tile_grams), "links")
     if not links.isEmpty():
         roots = component_roots(links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
