@@ -33,6 +33,8 @@ from rankmart.sources.overview import (REJECT_JSON, REJECT_NO_ISBN, entry_key, f
 
 CHAIN_START, CHAIN_END = "2023-12-31", "2024-06-30"
 LATE_AFTER_DAYS = 7
+# Fields that every entry must have; dates and prices count as missing when they do not parse.
+REQUIRED_FIELDS = ["title", "author", "publisher", "rank", "created_date", "updated_date", "price"]
 _NEWEST_LAST = 2 ** 62  # ordering value for a missing timestamp: sorts after every real one
 
 
@@ -176,9 +178,7 @@ def validation(d: Documents, stored: DataFrame) -> DataFrame:
     one = F.lit(1).cast("long").alias("occurrences")
     no_isbn = entries.where(F.col("book_sk").isNull()).select(
         F.lit(REJECT_NO_ISBN).alias("check"), "published_date_id", "list_id", "book_sk", one)
-    missing = (F.col("title").isNull() | F.col("author").isNull() | F.col("publisher").isNull()
-               | F.col("rank").isNull() | F.col("created_date").isNull()
-               | F.col("updated_date").isNull() | F.col("price").isNull())
+    missing = F.array_contains(F.array(*(F.col(field).isNull() for field in REQUIRED_FIELDS)), True)
     required = entries.where(missing).select(
         F.lit("missing_required").alias("check"), "published_date_id", "list_id", "book_sk", one)
     return (duplicate.select(*cols).unionByName(already.select(*cols))

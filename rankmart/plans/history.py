@@ -52,8 +52,13 @@ def turnover(placements: DataFrame) -> DataFrame:
                     "dropped_books"))
 
 
+def best_entries(placements: DataFrame, *columns: str) -> DataFrame:
+    """One row per list, date and book; of copies that disagree, the one with the best rank."""
+    return first_by_order(placements, ENTRY_KEY, [F.col("rank").isNull(), F.col("rank")], ["rank", *columns])
+
+
 def rank_moves(placements: DataFrame) -> DataFrame:
-    entries = placements.select(*ENTRY_KEY, "rank").dropDuplicates(ENTRY_KEY)
+    entries = best_entries(placements)
     prev = previous_publication(entries)
     carried = (carry_to_next_publication(entries, prev)
                .withColumnRenamed("rank", "previous_rank"))
@@ -63,7 +68,7 @@ def rank_moves(placements: DataFrame) -> DataFrame:
 
 
 def last_week_mismatches(placements: DataFrame) -> DataFrame:
-    rows = placements.select(*ENTRY_KEY, "rank", "rank_last_week").distinct()
+    rows = best_entries(placements, "rank_last_week")
     prev = previous_publication(placements)
     carried = carry_to_next_publication(rows.select(*ENTRY_KEY, "rank"), prev) \
         .withColumnRenamed("rank", "_prev_rank")
@@ -111,9 +116,8 @@ def as_of(placements: DataFrame, as_of_date: str = AS_OF) -> DataFrame:
     day = F.lit(dt.date.fromisoformat(as_of_date))
     upto = placements.where(F.col("published_date") <= day)
     latest = upto.groupBy("list_id").agg(F.max("published_date").alias("published_date"))
-    return (upto.join(latest, ["list_id", "published_date"])
-            .select("list_id", "book_sk", "published_date", "rank", "publisher")
-            .dropDuplicates(["list_id", "book_sk"]))
+    return (best_entries(upto.join(latest, ["list_id", "published_date"]), "publisher")
+            .select("list_id", "book_sk", "published_date", "rank", "publisher"))
 
 
 def entry_counts(placements: DataFrame) -> DataFrame:

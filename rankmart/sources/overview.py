@@ -22,6 +22,7 @@ from rankmart.schemas import CORRUPT_FIELD, DOCUMENT_HEADER_SCHEMA, DOCUMENT_SCH
 REJECT_HTTP = "http_status"
 REJECT_JSON = "bad_json"
 REJECT_NO_ISBN = "no_isbn"
+REJECT_NO_LIST = "missing_list_id"
 
 # Malformed bodies become a null ``results`` instead of failing the job.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}

@@ -12,6 +12,7 @@ from oracle import rows_of
 from rankmart.plans.documents import snapshot_load_counts
 from rankmart.plans.warehouse import Warehouse, apply_documents
 from rankmart.sources import storage
+from rankmart.streaming.documents import response_stream, run_document_stream
 
 FIRST, SECOND = "9780000000001", "9780000000002"
 
@@ -99,3 +100,29 @@ def test_a_date_range_loads_only_its_documents_and_can_be_published(spark):
     wh.publish(folder)
     stored = spark.read.parquet(f"{folder}/list_placements.parquet").collect()
     assert [str(r.published_date) for r in stored] == ["2024-01-14"]
+
+
+def test_every_required_field_is_recorded(spark):
+    wh = _warehouse(spark)
+    entry = _entry(FIRST, "A", created_date="soon", updated_date=None)
+    del entry["price"]
+    apply_documents(wh, responses(spark, [(1, "E", "2024-01-07", "2024-01-07 10:00:00", 200, doc("2024-01-07", [lst(1, [entry])]))]))
+    assert sorted(r.reason for r in wh.rejected().collect()) == ["missing_created_date", "missing_price", "missing_updated_date"]
+
+
+def test_a_document_with_a_list_without_key_is_set_aside_alone(spark):
+    """In bulk and as a stream; the good fetch applied earlier for the same document stays."""
+    rows = [(1, "E", "2024-01-07", "2024-01-07 10:00:00", 200, doc("2024-01-07", [lst(1, [_entry(FIRST, "GOOD")])])),
+            (2, "E", "2024-01-14", "2024-01-14 10:00:00", 200, doc("2024-01-14", [lst(None, [_entry(SECOND, "BAD")]), lst(1, [])])),
+            (3, "F", "2024-01-14", "2024-01-14 11:00:00", 200, doc("2024-01-14", [lst(2, [_entry(SECOND, "FINE")])]))]
+    refetch = [(4, "E", "2024-01-07", "2024-01-08 10:00:00", 200, doc("2024-01-07", [lst(None, [])]))]
+    bulk, streamed = _warehouse(spark), _warehouse(spark)
+    for batch in (rows, refetch):
+        apply_documents(bulk, responses(spark, batch))
+    landing, progress = (tempfile.mkdtemp(prefix="landing-") for _ in range(2))
+    for batch in (rows, refetch):
+        responses(spark, batch).coalesce(1).write.mode("append").parquet(landing)
+        run_document_stream(response_stream(spark, landing), streamed, progress).awaitTermination()
+    assert _state(bulk) == _state(streamed)
+    assert sorted(r.title for r in bulk.books().collect()) == ["FINE", "GOOD"]
+    assert sorted((r.fetch_id, r.reason) for r in bulk.rejected().collect()) == [(2, "missing_list_id"), (4, "missing_list_id")]

@@ -99,5 +99,17 @@ def test_partitioning_changes_nothing(spark, rows, partitions):
     one = facts(spark, rows)
     many = facts(spark, rows, partitions)
     for build in (lambda f: reports.quarterly_ranking(f, "2022-01-01", "2022-12-31"),
-                  history.rank_moves, history.weekly_best_rank):
+                  history.rank_moves, history.weekly_best_rank, history.last_week_mismatches,
+                  lambda f: history.as_of(f, "2022-02-14")):
         assert sorted(rows_of(build(one)), key=repr) == sorted(rows_of(build(many)), key=repr)
+
+
+@SETTINGS
+@given(rows_strategy)
+def test_copies_that_disagree_give_one_row_with_the_best_rank(spark, rows):
+    best = {}
+    for week, lst, book, rank in rows:
+        best[lst, WEEKS[week], book] = min(rank, best.get((lst, WEEKS[week], book), rank))
+    assert {tuple(r)[:3]: r[3] for r in rows_of(history.rank_moves(facts(spark, rows)))} == best
+    for df in (history.rank_moves(facts(spark, rows)), history.last_week_mismatches(facts(spark, rows))):
+        assert df.count() == df.select("list_id", "published_date", "book_sk").distinct().count()
