@@ -8,6 +8,7 @@ PLACEMENTS = "list_placements"
 BOOKS = "book_catalog"
 LISTS = "chart_lists"
 RESPONSES = "overview_responses"
+PARTNER_RESPONSES = "partner_responses"
 
 # Fact table: one row per publication date, list and book.
 PLACEMENTS_SCHEMA = T.StructType([
@@ -75,6 +76,7 @@ TABLE_SCHEMAS = {
     BOOKS: BOOKS_SCHEMA,
     LISTS: LISTS_SCHEMA,
     RESPONSES: RESPONSES_SCHEMA,
+    PARTNER_RESPONSES: RESPONSES_SCHEMA,
 }
 
 CORRUPT_FIELD = "_corrupt_record"

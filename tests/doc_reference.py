@@ -78,8 +78,8 @@ def date_id(d):
 
 
 class Fetches:
-    def __init__(self, tables_dir: str):
-        self.rows = load(tables_dir, "overview_responses")
+    def __init__(self, tables_dir: str, table: str = "overview_responses"):
+        self.rows = load(tables_dir, table)
         self.status = {}
         self.results = {}
         for r in self.rows:
