@@ -224,3 +224,15 @@ def test_few_suffixes_of_a_very_common_passage_are_exchanged():
     rows = pa.table({"doc_id": range(500), "text": texts, "place": range(500), "wanted": pa.array([[100, 200]] * 500, pa.list_(pa.int32()))})
     runs = pa.Table.from_batches(_cut_runs(1)(iter(rows.to_batches())))
     assert sum(len(r["at"]) for r in runs.to_pylist() if r["shared"] is not None) == 2
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ("<article><p>One<p class='share'>Share this<p>Two<p>Three</article>", "One\nTwo\nThree"),
+    ("<article><ul><li>One<li class='ad'>Buy <ul><li>this<li>now</ul> please<li>Two</ul>Three</article>", "One\nTwo\nThree"),
+    ("<article><ul><li>One<li class='ad'>Buy</ul>Two</article><p>after", "One\nTwo"),
+    ("<article><table><tr><td>One<td class='ad'>Buy<tr class='promo'><td>Buy<tr><td>Two</table>Three</article>", "One\nTwo\nThree"),
+    ("<article><dl><dt>One<dd class='ad'>Buy<dt>Two</dl><p class='ad'>Buy</p>Three</article>", "One\nTwo\nThree"),
+    ("<header><h1>Site</h1></header><article><header><h1>One</h1><div class='share'>Share</div></header>Two<p class='ad'>Buy</article>", "One\nTwo")])
+def test_missing_end_tags_and_the_headline(html, text):
+    inside, _ = page_text.page_blocks(html)
+    assert "\n".join(inside) == text
