@@ -18,16 +18,17 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from rankmart.plans import (documents, estimates, history, loading, publishers, publishing,
-                            quality, reports, streaks)
+from rankmart.plans import (corrections, documents, estimates, history, loading, overlaps, partners,
+                            publishers, publishing, quality, reports, streaks, versions)
 from rankmart.plans.warehouse import Warehouse, apply_documents, base_tables
 from rankmart.session import get_session
 from rankmart.sources import tables
 from rankmart.sources.overview import read_saved_responses
+from rankmart.streaming import streaks as stored_streaks
 from rankmart.streaming.documents import response_stream, run_document_stream
 
 MODULES = [reports, streaks, history, publishers, quality, estimates, documents, loading,
-           publishing]
+           publishing, corrections, versions, overlaps, partners, stored_streaks]
 # Helpers with the same signature that return an input, not a result.
 NOT_QUERIES = {"responses_stream"}
 
