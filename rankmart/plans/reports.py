@@ -144,7 +144,7 @@ def first_to_rank(placements: DataFrame, catalog: DataFrame, start: str = TEAMS_
     labelled = firsts.select("book_sk", earlier_label("first_ranked_1st", "first_ranked_3rd")
                              .alias("bought_by"))
     books = with_book_columns(labelled, catalog)
-    # Missing ISBNs sort after present ones, as in the original database's ascending order.
+    # Missing ISBNs sort after present ones.
     return (books.orderBy(title_sort_key("title"), "title",
                           F.col("primary_isbn10").asc_nulls_last(),
                           F.col("primary_isbn13").asc_nulls_last())
