@@ -48,11 +48,11 @@ def test_an_interrupted_load_leaves_nothing_behind(spark, monkeypatch, stop):
     wh.create_tables()
     write, left = storage.write_version, [stop]
 
-    def failing(df, path):
+    def failing(df, path, *partition_by):
         if not left[0]:
             raise OSError("stopped for the test")
         left[0] -= 1
-        return write(df, path)
+        return write(df, path, *partition_by)
 
     monkeypatch.setattr(storage, "write_version", failing)
     with pytest.raises(OSError):
@@ -126,3 +126,31 @@ def test_a_document_with_a_list_without_key_is_set_aside_alone(spark):
     assert _state(bulk) == _state(streamed)
     assert sorted(r.title for r in bulk.books().collect()) == ["FINE", "GOOD"]
     assert sorted((r.fetch_id, r.reason) for r in bulk.rejected().collect()) == [(2, "missing_list_id"), (4, "missing_list_id")]
+
+
+def _files(wh, table):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(wh.path(table))
+            for name in names if name.endswith(".parquet")}
+
+
+def test_a_small_load_rewrites_only_the_buckets_it_touches(spark):
+    """Made-up ISBNs; one book's title changes, and later the first fetch is replaced by one without it."""
+    isbns = [f"97800000001{k:02d}" for k in range(40)]
+    whole = [_entry(isbn, f"T{k}", k + 1) for k, isbn in enumerate(isbns)]
+    batches = [(1, "E", "2024-01-07", "2024-01-07 10:00:00", 200, doc("2024-01-07", [lst(1, whole)])),
+               (2, "E", "2024-01-14", "2024-01-14 10:00:00", 200, doc("2024-01-14", [lst(1, [_entry(isbns[0], "New")])])),
+               (3, "E", "2024-01-07", "2024-01-15 10:00:00", 200, doc("2024-01-07", [lst(1, whole[:20])]))]
+    wh = _warehouse(spark)
+    apply_documents(wh, responses(spark, batches[:1]))
+    before, first = set(wh.books().inputFiles()), _files(wh, "book_catalog")
+    apply_documents(wh, responses(spark, batches[1:2]))
+    after = set(wh.books().inputFiles())
+    assert len(before) > 8 and len(after - before) == len(before - after) == 1
+    assert len(_files(wh, "book_catalog") - first) == 1
+    assert wh.books().where("title = 'New'").count() == 1 and wh.books().count() == 40
+
+    apply_documents(wh, responses(spark, batches[2:]))
+    bulk = _warehouse(spark)
+    apply_documents(bulk, responses(spark, batches))
+    assert _state(wh) == _state(bulk)
+    assert wh.books().count() == 20
