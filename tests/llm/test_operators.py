@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import tempfile
 
@@ -104,6 +105,21 @@ def test_word_scores_by_table_and_by_join(docs, empty):
     assert word_scores.score_documents(empty.selectExpr("doc_id", "text", "true as train")).count() == 0
 
 
+def test_word_scores_know_what_the_corpus_repeats(spark):
+    """Made-up texts of random words: one occurs twice, one also held out, one with its words shuffled."""
+    draw = random.Random(5)
+    names = [f"w{draw.randrange(10**6)}" for _ in range(300)]
+    texts = [" ".join(draw.choices(names, k=120)) for _ in range(60)]
+    shuffled = " ".join(draw.sample(texts[0].split(), 120))
+    rows = [(k, t, True) for k, t in enumerate(texts)] + [(100, texts[0], True), (101, texts[0], False), (102, shuffled, False)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    score = {r.doc_id: r.score for r in word_scores.score_documents(frame).collect()}
+    assert score[0] == pytest.approx(score[100]) == pytest.approx(score[101])
+    assert score[0] > score[102] + 50
+    assert score[0] > max(score[k] for k in range(1, 60)) + 50
+    assert all(v < 0 for v in score.values())
+
+
 def test_pieces_equal_the_library_and_decode(docs, empty):
     sentencepiece = pytest.importorskip("sentencepiece")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
