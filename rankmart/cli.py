@@ -18,8 +18,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from rankmart.plans import (corrections, documents, estimates, history, loading, overlaps, partners,
-                            publishers, publishing, quality, reports, streaks, versions)
+from rankmart.plans import (corrections, documents, estimates, forecasts, history, loading, overlaps,
+                            partners, publishers, publishing, quality, reports, streaks, versions, works)
 from rankmart.plans.warehouse import Warehouse, apply_documents, base_tables
 from rankmart.session import get_session
 from rankmart.sources import tables
@@ -28,7 +28,7 @@ from rankmart.streaming import streaks as stored_streaks
 from rankmart.streaming.documents import response_stream, run_document_stream
 
 MODULES = [reports, streaks, history, publishers, quality, estimates, documents, loading,
-           publishing, corrections, versions, overlaps, partners, stored_streaks]
+           publishing, corrections, versions, overlaps, partners, stored_streaks, works, forecasts]
 # Helpers with the same signature that return an input, not a result.
 NOT_QUERIES = {"responses_stream"}
 

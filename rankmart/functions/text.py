@@ -16,8 +16,20 @@ def title_sort_key(title) -> Column:
     return F.regexp_replace(F.upper(title), r"[^\p{L}\p{Nd}]", "")
 
 
-def normalized_publisher(publisher) -> Column:
-    """Publisher text trimmed, inner white-space runs collapsed, lower-cased (accents kept)."""
-    publisher = F.col(publisher) if isinstance(publisher, str) else publisher
-    trimmed = F.regexp_replace(publisher, r"^\s+|\s+$", "")
+def normalized_text(text) -> Column:
+    """Text trimmed, inner white-space runs collapsed, lower-cased (accents and punctuation kept)."""
+    text = F.col(text) if isinstance(text, str) else text
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.lower(F.regexp_replace(trimmed, r"\s+", " "))
+
+
+def normalized_publisher(publisher) -> Column:
+    """Publisher text as spellings are compared: see ``normalized_text``."""
+    return normalized_text(publisher)
+
+
+def author_names(author) -> Column:
+    """The names of an author text such as ``A. Writer and B. Writer``, as an array without empty ones."""
+    author = F.col(author) if isinstance(author, str) else author
+    names = F.transform(F.split(author, r"(?i)\s(?:and|with)\s"), normalized_text)
+    return F.filter(names, lambda name: name != "")

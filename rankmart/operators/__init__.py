@@ -1,5 +1,6 @@
 """Reusable DataFrame building blocks for ranked-list history."""
 
+from rankmart.operators.components import component_roots
 from rankmart.operators.joins import broadcast_bounded
 from rankmart.operators.latest import first_by_order
 from rankmart.operators.merge import merge_actions, replace_rows
@@ -9,7 +10,7 @@ from rankmart.operators.sequences import (carry_to_next_publication, islands, nu
                                           previous_publication)
 
 __all__ = [
-    "broadcast_bounded", "first_by_order", "merge_actions",
+    "component_roots", "broadcast_bounded", "first_by_order", "merge_actions",
     "replace_rows", "competition_rank", "dense_rank_values", "rows_at_group_max",
     "rows_at_max", "carry_to_next_publication", "islands", "number_dates",
     "previous_publication",
