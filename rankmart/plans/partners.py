@@ -80,18 +80,20 @@ def load_partner_documents(wh: Warehouse, responses: DataFrame, load_id: str | N
     """Check one batch of fetches, record what is faulty, and load all faultless documents."""
     load_id = load_id or f"partner-{uuid.uuid4().hex}"
     status = materialize(fetch_status(responses).select("fetch_id", "reason"), "fetch-status")
+    counting = status.where("reason is null").select("fetch_id")
     results = F.from_json("body", TEXT_DOCUMENT, JSON_OPTIONS)["results"]
-    documents = materialize(responses.join(status.where("reason is null"), "fetch_id", "left_semi")
-                            .select("fetch_id", results.alias("results")), "partner-documents")
+    documents = materialize(responses.join(counting, "fetch_id", "left_semi")
+                            .select(*(c for c in responses.columns if c != "body"), results.alias("results")), "partner-documents")
     faults = materialize(document_faults(documents), "faults")
     counts = faults.groupBy("fetch_id").agg(F.count("*").alias("faults"))
     storage.write_part(faults, wh.path("loads", "faults"), load_id)
     storage.write_part(status.join(counts, "fetch_id", "left").na.fill(0, ["faults"]), wh.path("loads", "fetches"), load_id)
 
+    # Joins move fetch ids only: sizes are estimated from files, where documents take little room.
     typed = F.col("results").try_cast(DOCUMENT_SCHEMA["results"].dataType)
-    clean = documents.join(counts, "fetch_id", "left_anti").select("fetch_id", F.to_json(F.struct(typed.alias("results"))).alias("clean"))
-    batch = (responses.join(counts, "fetch_id", "left_anti").join(clean, "fetch_id", "left")
-             .withColumn("body", F.coalesce("clean", "body")).select(*responses.columns))
+    clean = (documents.join(counts, "fetch_id", "left_anti")
+             .withColumn("body", F.to_json(F.struct(typed.alias("results")))).select(*responses.columns))
+    batch = responses.join(counting, "fetch_id", "left_anti").unionByName(clean)
     return apply_documents(wh, materialize(batch, "partner-batch"), load_id)
 
 

@@ -10,6 +10,8 @@ import pytest
 from doc_reference import Fetches, parse_date, parse_ts, text, usable
 from made_up_docs import book, doc, lst, responses
 from oracle import rows_of
+from rankmart.operators.materialize import materialize
+from rankmart.plans import partners
 from rankmart.plans.partners import import_report, load_partner_documents, partner_feed_import, recorded_faults
 from rankmart.plans.warehouse import Warehouse
 from rankmart.streaming.documents import response_stream, run_document_stream
@@ -74,3 +76,19 @@ def test_each_fault_is_recorded_and_streams_end_alike(spark):
             (1, 1, 2, "price", "1,50"), (1, 1, 2, "updated_date", "2024-02-30 00:00:00")], key=repr)
         assert [(r.rank, r.weeks_on_list) for r in wh.facts().collect()] == [(1, 3)]
         assert [(r.title, r.price) for r in wh.books().collect()] == [("A", 5.0)]
+
+
+def test_joins_send_no_document_text(spark, monkeypatch):
+    """Sizes of stored documents are underrated, so text on the sent side of a join would fill the driver."""
+    plans = {}
+
+    def noted(df, name, *args):
+        plans[name] = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        return materialize(df, name, *args)
+
+    monkeypatch.setattr(partners, "materialize", noted)
+    when = "2024-01-02 00:00:00"
+    rows = [(1, "P", "2024-01-07", "2024-01-07 10:00:00", 200, doc("2024-01-07", [lst("1", [book("9780000000001", "A", when, price=5)])]))]
+    load_partner_documents(Warehouse(spark, tempfile.mkdtemp(prefix="wh-partner-")), responses(spark, rows))
+    sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plans["partner-batch"])
+    assert sent and all(re.fullmatch(r"fetch_id#\d+L?", columns) for columns in sent)
