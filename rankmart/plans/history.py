@@ -121,18 +121,20 @@ def as_of(placements: DataFrame, as_of_date: str = AS_OF) -> DataFrame:
 
 
 def entry_counts(placements: DataFrame) -> DataFrame:
-    rows = placements.select("list_id", "published_date", "book_sk", "rank").distinct()
-    counts = rows.groupBy("list_id", "published_date").agg(
-        F.countDistinct("book_sk").alias("entries"),
-        F.max("rank").alias("max_rank"),
-        F.min("rank").alias("_min_rank"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.countDistinct("rank").alias("_ranks"))
-    entries = F.col("entries")
-    complete = ((F.col("_rows") == entries) & (F.col("_ranks") == entries)
-                & (F.col("_min_rank") == 1) & (F.col("max_rank") == entries))
-    return counts.select("list_id", "published_date", "entries", "max_rank",
-                         F.coalesce(complete, F.lit(False)).alias("complete"))
+    """Ranks run 1 to n when each book has one rank and the sorted ranks are their own row numbers.
+
+    Rows are dealt by list and date before any grouping: tasks that read large files would else
+    hold most of their rows in memory, as few of them repeat.
+    """
+    publication = ["list_id", "published_date"]
+    books = (placements.select(*publication, "book_sk", "rank").repartition(*publication)
+             .groupBy(*publication, "book_sk")
+             .agg(F.min("rank").alias("_first"), F.max("rank").alias("_last"), F.count_if(F.col("rank").isNull()).alias("_unranked")))
+    place = F.row_number().over(Window.partitionBy(*publication).orderBy("_first"))
+    in_order = (F.col("_first") == F.col("_place")) & (F.col("_last") == F.col("_place")) & (F.col("_unranked") == 0)
+    return books.withColumn("_place", place).groupBy(*publication).agg(
+        F.count("book_sk").alias("entries"), F.max("_last").alias("max_rank"),
+        F.every(F.coalesce(in_order, F.lit(False)) & F.col("book_sk").isNotNull()).alias("complete"))
 
 
 def longest_running(placements: DataFrame, k: int = 3) -> DataFrame:

@@ -59,3 +59,21 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     text = plan_text(spark, reports.quarterly_publisher_ranking(spark, sf0001))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("book_sk" not in s and "weeks_on_list" not in s for s in schemas)
+
+
+def test_entry_counts_deal_rows_before_grouping(spark, sf0001):
+    """Few placements repeat, so grouping them where they are read would hold whole files in memory."""
+    plan = history.list_entry_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    reading = plan[plan.rindex("Exchange "):]
+    assert "FileScan" in reading and "Aggregate" not in reading
+
+
+def test_entry_counts_of_faulty_publications(spark):
+    """Made-up publications: whole, a hole, a shared rank, a book with two ranks, no rank, no book, a stored copy."""
+    charts = {1: [(1, 1), (2, 2)], 2: [(1, 1), (2, 3)], 3: [(1, 1), (2, 1)], 4: [(1, 1), (1, 2), (2, 2)],
+              5: [(1, 1), (2, None)], 6: [(1, 1), (None, 2)], 7: [(1, 1), (1, 1)], 8: [(1, 1), (1, None)]}
+    rows = [(i, "2024-01-07", book, rank) for i, chart in charts.items() for book, rank in chart]
+    found = history.entry_counts(spark.createDataFrame(rows, "list_id long, published_date string, book_sk long, rank int"))
+    assert sorted((r.list_id, r.entries, r.max_rank, r.complete) for r in found.collect()) == [
+        (1, 2, 2, True), (2, 2, 3, False), (3, 2, 1, False), (4, 2, 2, False), (5, 2, 1, False), (6, 1, 2, False),
+        (7, 1, 1, True), (8, 1, 1, False)]
