@@ -32,11 +32,10 @@ from pyspark.sql.window import Window
 
 from rankmart.llm.blocks import WHITE_SPACE, mix, text_blocks, windows
 from rankmart.operators.components import component_roots
-from rankmart.operators.materialize import materialize, with_places
+from rankmart.operators.materialize import at_places, materialize, with_places
 
 _U = np.uint64
 SHORT_WORDS = 8  # 64-bit words of the short sketch
-SHARED_BYTES = 64 << 20
 TILE_GRAMS = 2 << 20
 
 
@@ -158,18 +157,16 @@ def set_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _sets(docs: DataFrame, sketches: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """The full n-gram sets and short sketches of the given classes."""
-    wanted = materialize(sketches.join(classes, "class", "left_semi").groupBy("class").agg(F.min("place").alias("place")), "wanted")
-    if 16 * wanted.count() <= SHARED_BYTES:
-        wanted = F.broadcast(wanted)
+    wanted = sketches.join(classes, "class", "left_semi").groupBy("class").agg(F.min("place").alias("place"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sets in gram_sets(batches, similarity.size):
+        for _, sets in gram_sets(batches, similarity.size):
             limits = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("class"), pa.ListArray.from_arrays(pa.array(limits), pa.array(np.concatenate(sets).view(np.int64))),
+                [pa.array([set_class(s) for s in sets], pa.int64()), pa.ListArray.from_arrays(pa.array(limits), pa.array(np.concatenate(sets).view(np.int64))),
                  pa.array([short_sketch(s) for s in sets], pa.list_(pa.int64()))], names=["class", "grams", "short"])
 
-    return materialize(docs.join(wanted, "place").select("class", "text")
+    return materialize(at_places(docs, wanted).select("text")
                        .mapInArrow(run, "class long, grams array<long>, short array<long>"), "gram-sets")
 
 
@@ -289,7 +286,8 @@ def _sketched(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _families(members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The components (group, family) that sketches do not keep apart: links can only lie within a family."""
-    rows = members.join(sets.select("class", F.size("grams").alias("n"), "short"), "class")
+    # Members repeat keys and classes: stored, they look small enough to be sent to every task, but are not.
+    rows = members.hint("merge").join(sets.select("class", F.size("grams").alias("n"), "short"), "class")
     bridges = _within_keys(rows, lambda table: possible_links(*_sketched(table), similarity))
     names = roots.select(F.col("node").alias("a"), "root")
     for side in "ab":  # from classes to their components
@@ -307,7 +305,7 @@ def _remaining_links(members: DataFrame, roots: DataFrame, sets: DataFrame, simi
     cut into tiles, and each task compares two of them.
     """
     families = materialize(_families(members, roots, sets, similarity), "families")
-    rows = materialize(members.select("class", "group").distinct().join(families, "group")
+    rows = materialize(members.select("class", "group").distinct().hint("merge").join(families, "group")
                        .join(sets.select("class", F.size("grams").alias("n")), "class"), "family-members")
     tiles = rows.groupBy("family").agg(F.ceil(F.sum("n") / tile_grams).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("class"), F.col("tiles")).cast("int")
@@ -318,7 +316,7 @@ def _remaining_links(members: DataFrame, roots: DataFrame, sets: DataFrame, simi
     def links(table: pa.Table) -> Iterator[tuple[int, int]]:
         return exact_links(table["grams"].combine_chunks().flatten().to_numpy(), *_sketched(table), similarity)
 
-    return _within_keys(dealt.join(sets, "class"), links)
+    return _within_keys(dealt.hint("merge").join(sets, "class"), links)
 
 
 def similar_texts(docs: DataFrame, similarity: Similarity = Similarity(), tile_grams: int = TILE_GRAMS) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from rankmart.llm import similar_texts as similar_texts_module
 from rankmart.llm.similar_texts import Similarity, similar_documents, similar_texts
 
 
@@ -70,3 +71,18 @@ def test_chains_of_near_copies_on_both_sides_of_the_limit(spark, percent, tile_g
     want = expected(rows, 5, percent)
     assert len({component for _, component in want.values()}) > 8
     assert {r.doc_id: (r.n_grams, least[r.component]) for r in got} == want
+
+
+def test_members_of_keys_are_not_sent_whole(spark, monkeypatch):
+    """Stored members take little room on disk and much in memory, so the join that adds their sets may not send them through the driver."""
+    plans, within_keys = [], similar_texts_module._within_keys
+
+    def noted(rows, links):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return within_keys(rows, links)
+
+    monkeypatch.setattr(similar_texts_module, "_within_keys", noted)
+    words = [f"w{i}" for i in range(80)]
+    rows = [(i, " ".join(words[i:] + words[:i])) for i in range(4)]
+    similar_texts_module.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [re.search(r"\w+Join", plan)[0] for plan in plans] == ["SortMergeJoin"] * 2
