@@ -13,7 +13,7 @@ from made_up_docs import book, doc, lst, responses
 from oracle import assert_same, rows_of
 from rankmart.plans import corrections, overlaps, versions
 from rankmart.plans.documents import Documents, kept_facts, upserted_book_catalog
-from rankmart.schemas import BOOKS_SCHEMA, PLACEMENTS_SCHEMA
+from rankmart.schemas import BOOKS, BOOKS_SCHEMA, PLACEMENTS, PLACEMENTS_SCHEMA, RESPONSES
 from rankmart.sources import tables
 
 DAY, LATER = dt.date(2024, 1, 7), dt.date(2024, 1, 14)
@@ -179,6 +179,21 @@ def test_versions_in_any_order_of_arrival_and_on_a_change_date(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_stored_facts_come_before_entries_and_all_are_dealt_by_key_once(spark):
+    """Made-up tables: one entry is stored already, one is new, and one comes from two editions."""
+    folder, day = tempfile.mkdtemp(prefix="facts-"), "2024-01-07"
+    fetched = [(i, edition, day, f"{day} 10:00:00", 200, doc(day, [lst(1, [book(A, "ONE", "2024-01-02 00:00:00"), book(B, title, "2024-01-02 00:00:00")])]))
+               for i, (edition, title) in enumerate((("F", "OTHER"), ("E", "TWO")))]
+    stored = spark.createDataFrame([fact(book_sk(A), rank=9, publisher="Stored")] * 2, PLACEMENTS_SCHEMA)
+    for name, table in ((RESPONSES, responses(spark, fetched)), (PLACEMENTS, stored), (BOOKS, books(spark).limit(0))):
+        table.write.parquet(tables.table_path(folder, name))
+    got = versions.facts_with_book_of_date(spark, folder)
+    rows = {r.book_sk: (r.rank == 9, r.publisher == "Stored", r.version, r.title) for r in got.collect()}
+    assert got.count() == 2
+    assert rows == {book_sk(A): (True, True, 1, "ONE"), book_sk(B): (False, False, 1, "TWO")}
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [published_date_id") == 1
+
+
 # --- lists alike
 
 def test_closest_lists(spark, sf001, odd):
