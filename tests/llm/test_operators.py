@@ -235,6 +235,31 @@ def test_short_blocks_that_every_page_repeats_are_removed(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Story {i} stands on page {i} alone.\nIt has {i} parts." for i in range(4)}
 
 
+def test_repeated_runs_from_sorted_suffixes_are_those_of_a_plain_search(spark):
+    """Made-up streams of few different words, in which runs repeat within pages, across pages and across hosts."""
+    rng = random.Random(5)
+    rows = [(i, f"{'ab'[i % 2]}.example", rng.choice(" \n").join(rng.choice("é no Yes yes".split()) for _ in range(rng.choice((3, 8, 60)))))
+            for i in range(120)] + [(120 + i, "c.example", "once more " * 20) for i in range(2)] + [(122, "d.example", "alone here " * 20)]
+    pages = {}
+    for i, host, stream in rows:
+        words = stream.split()
+        for k in range(len(words) - page_text.RUN + 1):
+            pages.setdefault((host, " ".join(words[k:k + page_text.RUN])), set()).add(i)
+    want = sorted((host, int(page_text._runs([run])[0][0])) for (host, run), found in pages.items() if len(found) > 1)
+    streams = spark.createDataFrame(rows, "place long, host string, stream string").repartition(5)
+    assert want and sorted(map(tuple, page_text.repeated_runs(streams).collect())) == want
+
+    block = page_text.TextBlock(pa.record_batch({"host": [r[1] for r in rows]}), *_flat([r[2] for r in rows]))
+    suffixes = page_text.sorted_suffixes(block).to_pylist()
+    assert [(r["host"], r["suffix"].decode()) for r in suffixes] == sorted(pages, key=lambda x: (x[0], x[1].encode()))
+    assert [r["shared"] for r in suffixes] == [len(pages[r["host"], r["suffix"].decode()]) > 1 for r in suffixes]
+
+
+def _flat(texts):
+    block = page_text.TextBlock.of(texts)
+    return block.data, block.offsets
+
+
 def test_few_suffixes_of_a_very_common_passage_are_exchanged():
     texts = [LONG[:400]] * 500
     rows = pa.table({"doc_id": range(500), "text": texts, "place": range(500), "wanted": pa.array([[100, 200]] * 500, pa.list_(pa.int32()))})
