@@ -120,6 +120,19 @@ def test_word_scores_know_what_the_corpus_repeats(spark):
     assert all(v < 0 for v in score.values())
 
 
+def test_word_scores_depend_on_the_words_before(spark):
+    """Made-up texts of random pairs of words; in one of those held out, every second word moves to another pair."""
+    draw = random.Random(7)
+    pairs = [(f"a{k}", f"b{k}") for k in range(60)]
+    texts = [draw.choices(pairs, k=100) for _ in range(200)]
+    own = draw.choices(pairs, k=100)
+    apart = [(a, b) for (a, _), (_, b) in zip(own, own[1:] + own[:1], strict=True)]
+    rows = [(k, " ".join(map(" ".join, t)), k < 200) for k, t in enumerate([*texts, own, apart])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    score = {r.doc_id: r.score for r in word_scores.score_documents(frame).where("held_out").collect()}
+    assert score[200] > score[201] + 150
+
+
 def test_pieces_equal_the_library_and_decode(docs, empty):
     sentencepiece = pytest.importorskip("sentencepiece")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
